@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 DELIMITER = "::"
 
 # Text of the bracket pair that ends a title, when it is non-empty and holds
-# no bracket itself: 'A (b) (1995)' -> '1995', 'A (TV)' -> 'TV'.
-RELEASE_YEAR_PATTERN = r"[(]([^()]+)[)]$"
+# no bracket itself: 'A (b) (1995)' -> '1995', 'A (TV)' -> 'TV'.  \z anchors at
+# the very end, so a trailing space or line break gives no year.
+RELEASE_YEAR_PATTERN = r"[(]([^()]+)[)]\z"
 
 # A base-10 integer with an optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -64,7 +65,7 @@ def ending_bracket_pair(title) -> Column:
     The pair must hold at least one character and no bracket, as for
     :func:`extract_release_year`.
     """
-    return F.nullif(F.regexp_extract(_col(title), r"([(][^()]+[)])$", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(_col(title), r"([(][^()]+[)])\z", 1), F.lit(""))
 
 
 def strip_enclosing(text) -> Column:

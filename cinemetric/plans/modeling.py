@@ -28,7 +28,7 @@ from cinemetric.operators.effects import (
     rmse_column,
     sum_errors,
 )
-from cinemetric.plans.prepare import holdout_split
+from cinemetric.plans.prepare import SPLIT_CTES, TRAIN_CTES, holdout_split
 
 FILM, USER, GENRES, YEAR, WEEK = "film_id", "user_id", "genres", "release_year", "week_ts"
 ALL_KEYS = (FILM, USER, GENRES, YEAR, WEEK)
@@ -386,3 +386,201 @@ def archive_to_final_score(spark: SparkSession, data_dir: str) -> DataFrame:
     lam = best_lambda(spark, folder)
     score = final_rmse(spark, folder)
     return lam.select("lam").crossJoin(score)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the model jobs.  It refits every effect
+# with plain GROUP BYs over the training rows of the split, and sweeps the
+# lambda grid as an extra grouping column; it states the results, not how
+# the jobs compute them.
+# ---------------------------------------------------------------------------
+
+_SQL_KEY = {"i": FILM, "u": USER, "g": GENRES, "y": YEAR, "d": WEEK}
+_GRID_SQL = "grid AS (SELECT CAST(4 + 0.05 * k AS DOUBLE) AS lam FROM range(0, 41) AS t(k))"
+
+
+def _effect_ctes(chains: list[str], reg: str | None = None) -> list[str]:
+    """CTEs ``e_<letters>`` for every prefix of the sequential chains (lambda 0).
+
+    With ``reg`` set to a chain, also ``r_<letters>``: the film effect
+    unshrunk, then the others shrunk by every ``lam`` of ``grid``.
+    """
+    out, done = [], set()
+    for c in chains:
+        for j in range(1, len(c) + 1):
+            name = c[:j]
+            if name in done:
+                continue
+            done.add(name)
+            k = _SQL_KEY[name[-1]]
+            joins = "".join(
+                f" LEFT JOIN e_{name[:i]} ON t.{_SQL_KEY[name[i - 1]]} IS NOT DISTINCT FROM e_{name[:i]}.k"
+                for i in range(1, j)
+            )
+            res = "t.rating - mu.mu" + "".join(f" - e_{name[:i]}.b" for i in range(1, j))
+            out.append(
+                f"e_{name} AS (SELECT t.{k} AS k, sum({res}) / count(*) AS b, count(*) AS n "
+                f"FROM tr AS t CROSS JOIN mu{joins} GROUP BY t.{k})"
+            )
+    if reg:
+        for j in range(1, len(reg) + 1):
+            name = reg[:j]
+            k = _SQL_KEY[name[-1]]
+            if j == 1:
+                out.append(f"r_{name} AS (SELECT g.lam, e.k, e.b, e.n FROM e_{name} AS e CROSS JOIN grid AS g)")
+                continue
+            joins = "".join(
+                f" LEFT JOIN r_{name[:i]} ON r_{name[:i]}.lam = g.lam"
+                f" AND t.{_SQL_KEY[name[i - 1]]} IS NOT DISTINCT FROM r_{name[:i]}.k"
+                for i in range(1, j)
+            )
+            res = "t.rating - mu.mu" + "".join(f" - r_{name[:i]}.b" for i in range(1, j))
+            out.append(
+                f"r_{name} AS (SELECT g.lam, t.{k} AS k, sum({res}) / (count(*) + g.lam) AS b, count(*) AS n "
+                f"FROM tr AS t CROSS JOIN mu CROSS JOIN grid AS g{joins} GROUP BY g.lam, t.{k})"
+            )
+    return out
+
+
+def _pred_sql(letters: str, table: str = "e", marginal: bool = False) -> tuple[str, str]:
+    """(prediction expression, joins) of a chain on validation rows ``v``."""
+    names = [c for c in letters] if marginal else [letters[: i + 1] for i in range(len(letters))]
+    joins = "".join(
+        f" LEFT JOIN {table}_{n} ON v.{_SQL_KEY[n[-1]]} IS NOT DISTINCT FROM {table}_{n}.k" for n in names
+    )
+    return "mu.mu" + "".join(f" + {table}_{n}.b" for n in names), joins
+
+
+def _score_sql(pred: str, joins: str, label: str) -> str:
+    return (
+        f"SELECT {label}, CASE WHEN count(p) = count(*) THEN sqrt(avg(power(p - rating, 2))) END AS rmse "
+        f"FROM (SELECT {pred} AS p, v.rating FROM va AS v CROSS JOIN mu{joins})"
+    )
+
+
+def _clamped(p: str) -> str:
+    return f"CASE WHEN ({p}) > 5 THEN 5.0 WHEN ({p}) < 0 THEN 0.0 ELSE ({p}) END"
+
+
+_SWEEP_CTE = (
+    "sweep AS (SELECT lam, CASE WHEN count(p) = count(*) THEN sqrt(avg(power(p - rating, 2))) END AS rmse "
+    "FROM (SELECT g.lam AS lam, "
+    + _clamped("mu.mu + r_i.b + r_iu.b + r_iug.b + r_iugy.b + r_iugyd.b")
+    + " AS p, v.rating FROM va AS v CROSS JOIN mu CROSS JOIN grid AS g"
+    + "".join(
+        f" LEFT JOIN r_{n} ON r_{n}.lam = g.lam AND v.{_SQL_KEY[n[-1]]} IS NOT DISTINCT FROM r_{n}.k"
+        for n in ("i", "iu", "iug", "iugy", "iugyd")
+    )
+    + ") GROUP BY lam), "
+    "best AS (SELECT lam, rmse FROM sweep WHERE rmse IS NOT NULL ORDER BY round(rmse, 9), lam LIMIT 1)"
+)
+
+
+def _with(ctes: list[str]) -> str:
+    seen, unique = set(), []
+    for c in ctes:
+        name = c.split(" AS ", 1)[0]
+        if name not in seen:
+            seen.add(name)
+            unique.append(c)
+    return SPLIT_CTES + TRAIN_CTES + "".join(f",\n{c}" for c in unique) + "\n"
+
+
+_ALL_CHAINS = ["i", "u", "y", "g", "d", "iu", "iy", "ig", "iuy", "iug", "iud", "iugy", "iugd", "iugyd"]
+_REG_CTES = [_GRID_SQL] + _effect_ctes(["iugyd"], reg="iugyd") + [_SWEEP_CTE]
+
+LAMBDA_SWEEP_SQL = _with(_REG_CTES) + "SELECT lam, rmse FROM sweep"
+
+BEST_LAMBDA_SQL = _with(_REG_CTES) + "SELECT lam, rmse FROM best"
+
+
+def _leaderboard_scores() -> str:
+    parts = []
+    for ordinal, name, spec in LEADERBOARD:
+        label = f"CAST({ordinal} AS INTEGER) AS ordinal, '{name}' AS model"
+        if spec == "":
+            parts.append(_score_sql("mu.mu", "", label))
+        elif "|" in spec:
+            parts.append(_score_sql(*_pred_sql(spec.replace("|", ""), marginal=True), label))
+        elif spec.endswith("*"):
+            parts.append(f"SELECT {label}, rmse FROM best")
+        else:
+            parts.append(_score_sql(*_pred_sql(spec), label))
+    return "scores AS (" + "\nUNION ALL\n".join(parts) + ")"
+
+
+MODEL_LEADERBOARD_SQL = (
+    _with(_REG_CTES + _effect_ctes(_ALL_CHAINS) + [_leaderboard_scores()])
+    + "SELECT ordinal, model, rmse, CAST(rank() OVER (ORDER BY round(rmse, 9) ASC NULLS LAST, ordinal) AS INTEGER) AS rank "
+    "FROM scores"
+)
+
+BEST_MODEL_SQL = (
+    _with(_REG_CTES + _effect_ctes(_ALL_CHAINS) + [_leaderboard_scores()])
+    + "SELECT ordinal, model, rmse FROM scores WHERE rmse IS NOT NULL ORDER BY round(rmse, 9), ordinal LIMIT 1"
+)
+
+MEAN_BASELINE_SQL = (
+    _with([]) + "SELECT mu.mu AS mu, sqrt(avg(power(v.rating - mu.mu, 2))) AS rmse, count(*) AS n "
+    "FROM va AS v CROSS JOIN mu GROUP BY mu.mu"
+)
+
+
+def _listing_sql(table: str, letters: str, where: str = "") -> str:
+    parts = [
+        f"SELECT '{_SQL_KEY[letters[j]]}' AS key_name, CAST({table}_{letters[: j + 1]}.k AS VARCHAR) AS key, "
+        f"{table}_{letters[: j + 1]}.b AS effect, CAST({table}_{letters[: j + 1]}.n AS BIGINT) AS n "
+        f"FROM {table}_{letters[: j + 1]}{where}"
+        for j in range(len(letters))
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+SEQUENTIAL_EFFECTS_SQL = _with(_effect_ctes(["iugyd"])) + _listing_sql("e", "iugyd")
+
+_GRID_48 = "grid AS (SELECT CAST(4.8 AS DOUBLE) AS lam)"
+REGULARIZED_EFFECTS_SQL = _with([_GRID_48] + _effect_ctes(["i"], reg="iugyd")) + _listing_sql("r", "iugyd")
+
+GROUP_EFFECT_SQL = _with(_effect_ctes(["i"])) + "SELECT CAST(k AS VARCHAR) AS key, b AS effect, CAST(n AS BIGINT) AS n FROM e_i"
+
+
+def _per_row(select: str, ctes: list[str], pred_letters: str, marginal=False, table="e", clamp=False) -> str:
+    p, joins = _pred_sql(pred_letters, table, marginal)
+    if clamp:
+        p = _clamped(p)
+    return _with(ctes) + f"SELECT {select.format(p=p)} FROM va AS v CROSS JOIN mu{joins}"
+
+
+PREDICT_RATINGS_SQL = _per_row(
+    "v.user_id, v.film_id, v.ts, v.rating, {p} AS pred", _effect_ctes(["iugyd"]), "iugyd"
+)
+
+MARGINAL_EFFECTS_SQL = _per_row("v.user_id, v.film_id, v.ts, {p} AS pred", _effect_ctes(["i", "d"]), "id", marginal=True)
+
+JOIN_LOOKUP_CHAIN_SQL = _with(_effect_ctes(["iugy"])) + (
+    "SELECT v.user_id, v.film_id, v.ts, e_i.b AS b_film, e_iu.b AS b_user, e_iug.b AS b_genres, e_iugy.b AS b_year "
+    "FROM va AS v"
+    + "".join(
+        f" LEFT JOIN e_{n} ON v.{_SQL_KEY[n[-1]]} IS NOT DISTINCT FROM e_{n}.k" for n in ("i", "iu", "iug", "iugy")
+    )
+)
+
+_FINAL_SELECT = (
+    "SELECT v.user_id, v.film_id, v.ts, v.rating, "
+    + _clamped("mu.mu + r_i.b + r_iu.b + r_iug.b + r_iugy.b + r_iugyd.b")
+    + " AS pred FROM va AS v CROSS JOIN mu CROSS JOIN best"
+    + "".join(
+        f" LEFT JOIN r_{n} ON r_{n}.lam = best.lam AND v.{_SQL_KEY[n[-1]]} IS NOT DISTINCT FROM r_{n}.k"
+        for n in ("i", "iu", "iug", "iugy", "iugyd")
+    )
+)
+
+FINAL_PREDICTIONS_SQL = (
+    _with(_REG_CTES + [f"fp AS ({_FINAL_SELECT})"])
+    + "SELECT user_id, film_id, ts, rating, pred, pred - rating AS error FROM fp"
+)
+
+FINAL_RMSE_SQL = _with(_REG_CTES + [f"fp AS ({_FINAL_SELECT})"]) + (
+    "SELECT CASE WHEN count(pred) = count(*) THEN sqrt(avg(power(pred - rating, 2))) END AS rmse, "
+    "count(*) AS n, count(*) - count(pred) AS n_missing FROM fp"
+)

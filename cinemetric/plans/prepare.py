@@ -125,3 +125,58 @@ def join_semi_known(spark: SparkSession, data_dir: str) -> DataFrame:
     held = t.where(F.col("drawn"))
     kept = t.where(~F.col("drawn"))
     return splitting.semi_known(held, kept).select("user_id", "film_id", "ts", "rating")
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them) stating
+# the results of the jobs above.  Windows over whole strata are fine for a
+# check on small data; the jobs themselves avoid them.
+VALID_RATINGS_SQL = "SELECT DISTINCT user_id, film_id, rating, ts FROM ratings WHERE rating BETWEEN 0.5 AND 5"
+
+ENRICHED_SQL = f"""
+SELECT v.user_id, v.film_id, v.rating, v.ts, f.title, f.genres,
+       nullif(regexp_extract(f.title, '[(]([^()]+)[)]$', 1), '') AS release_year,
+       v.ts + 302400 - (((v.ts + 43200) % 604800) + 604800) % 604800 AS week_ts
+FROM ({VALID_RATINGS_SQL}) AS v LEFT JOIN films AS f USING (film_id)
+"""
+
+# CTEs ending in ``sp``: every enriched row with stratum, drawn and is_validation.
+SPLIT_CTES = f"""
+WITH enriched AS ({ENRICHED_SQL}),
+q AS (SELECT min(rating) AS q0, quantile_cont(rating, 0.25) AS q1, quantile_cont(rating, 0.5) AS q2,
+             quantile_cont(rating, 0.75) AS q3 FROM enriched),
+s AS (SELECT e.*,
+             CAST(CAST(rating > q1 AND q1 > q0 AS INT) + CAST(rating > q2 AND q2 > q1 AS INT)
+                  + CAST(rating > q3 AND q3 > q2 AS INT) AS INT) AS stratum,
+             md5(concat_ws(':', '1', CAST(user_id AS VARCHAR), CAST(film_id AS VARCHAR), CAST(ts AS VARCHAR))) AS draw
+      FROM enriched AS e CROSS JOIN q),
+dr AS (SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY draw)
+                 <= ceil(count(*) OVER (PARTITION BY stratum) * 0.1) AS drawn FROM s),
+sp AS (SELECT *, drawn AND bool_or(NOT drawn) OVER (PARTITION BY film_id)
+                       AND bool_or(NOT drawn) OVER (PARTITION BY user_id) AS is_validation FROM dr)
+"""
+
+ENRICH_RATINGS_SQL = ENRICHED_SQL
+
+BUILD_HOLDOUT_SPLIT_SQL = (
+    SPLIT_CTES
+    + "SELECT user_id, film_id, rating, ts, title, genres, release_year, week_ts, is_validation FROM sp"
+)
+
+STRATIFIED_SPLIT_SQL = SPLIT_CTES + "SELECT user_id, film_id, ts, stratum, drawn FROM sp"
+
+REPAIR_COLD_START_SQL = SPLIT_CTES + "SELECT user_id, film_id, ts, is_validation FROM sp"
+
+JOIN_SEMI_KNOWN_SQL = (
+    SPLIT_CTES
+    + """SELECT user_id, film_id, ts, rating FROM sp AS h
+WHERE drawn
+  AND user_id IN (SELECT user_id FROM sp WHERE NOT drawn)
+  AND film_id IN (SELECT film_id FROM sp WHERE NOT drawn)"""
+)
+
+# Training and validation CTEs appended to SPLIT_CTES.
+TRAIN_CTES = """,
+tr AS (SELECT * FROM sp WHERE NOT is_validation),
+va AS (SELECT * FROM sp WHERE is_validation),
+mu AS (SELECT avg(rating) AS mu FROM tr)
+"""
