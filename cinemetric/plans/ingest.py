@@ -267,3 +267,143 @@ def dedupe_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "film_id", F.col("_l.rating").alias("rating"), F.col("_l.ts").alias("ts"), F.col("n_versions").cast("long")
     )
     return workspace.materialize(out, "deduplicated-ratings")
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them).
+_LINE = "regexp_replace(line, '\\r$', '')"
+_F = [f"trim(split_part({_LINE}, '::', {i}), ' ')" for i in range(1, 5)]
+_INT = "'^[+-]?[0-9]+$'"
+_DEC = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
+
+
+def _int_sql(x: str) -> str:
+    return f"CASE WHEN regexp_matches({x}, {_INT}) THEN TRY_CAST({x} AS BIGINT) END"
+
+
+def _dec_sql(x: str) -> str:
+    return f"CASE WHEN regexp_matches({x}, {_DEC}) THEN TRY_CAST({x} AS DOUBLE) END"
+
+
+_PARSED_LINES = f"""
+SELECT archive, line_no, line, len(string_split({_LINE}, '::')) AS nf,
+       {_int_sql(_F[0])} AS user_id, {_int_sql(_F[1])} AS film_id, {_dec_sql(_F[2])} AS rating, {_int_sql(_F[3])} AS ts
+FROM rating_lines
+"""
+
+_GOOD_EVENTS = f"""
+SELECT archive, line_no, user_id, film_id, rating, ts FROM ({_PARSED_LINES})
+WHERE nf = 4 AND user_id IS NOT NULL AND film_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
+  AND rating BETWEEN 0.5 AND 5
+"""
+
+INGEST_RATING_ARCHIVES_SQL = _GOOD_EVENTS
+
+SCAN_RATINGS_SQL = f"SELECT archive, line_no, user_id, film_id, rating, ts FROM ({_PARSED_LINES})"
+
+REPLACE_DELIMITER_SQL = "SELECT archive, line_no, replace(line, '::', chr(9)) AS text FROM rating_lines"
+
+LATE_DELIVERY_REPORT_SQL = f"""
+SELECT day, count(*) AS n_lines, count(*) FILTER (WHERE late > 7 * 86400) AS n_late, max(late) / 86400.0 AS max_lateness_days
+FROM (SELECT CAST(strptime(regexp_extract(archive, '([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})', 1), '%Y/%m/%d') AS DATE) AS day,
+             epoch(CAST(strptime(regexp_extract(archive, '([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})', 1), '%Y/%m/%d') AS DATE)) - ts AS late
+      FROM ({_GOOD_EVENTS}))
+GROUP BY day
+"""
+
+UNION_ROWS_SQL = f"""
+SELECT user_id, film_id, rating, ts FROM ratings
+UNION ALL
+SELECT user_id, film_id, rating, ts FROM ({_GOOD_EVENTS})
+"""
+
+UPSERT_RATING_DELIVERIES_SQL = f"""
+WITH ex AS (SELECT DISTINCT user_id, film_id, ts, rating FROM ratings),
+dl AS (SELECT user_id, film_id, ts, arg_min(rating, archive || chr(0) || lpad(CAST(line_no AS VARCHAR), 20, '0')) AS rating
+       FROM ({_GOOD_EVENTS}) GROUP BY user_id, film_id, ts)
+SELECT user_id, film_id, ts, rating, 'existing' AS source FROM ex
+UNION ALL
+SELECT d.user_id, d.film_id, d.ts, d.rating, 'delivered' AS source FROM dl AS d
+WHERE NOT EXISTS (SELECT 1 FROM ex WHERE ex.user_id = d.user_id AND ex.film_id = d.film_id AND ex.ts = d.ts)
+"""
+
+_CAT_LINE = "regexp_replace(line, '\\r$', '')"
+_CAT_PARTS = f"""
+SELECT archive, line_no, line,
+       CASE WHEN strpos({_CAT_LINE}, '::') = 0 THEN {_CAT_LINE} ELSE substr({_CAT_LINE}, 1, strpos({_CAT_LINE}, '::') - 1) END AS f1,
+       CASE WHEN strpos({_CAT_LINE}, '::') = 0 THEN '' ELSE substr({_CAT_LINE}, strpos({_CAT_LINE}, '::') + 2) END AS rest
+FROM film_lines
+"""
+_CAT_FIELDS = f"""
+SELECT archive, line_no, line, f1,
+       CASE WHEN strpos(rest, '::') = 0 THEN rest ELSE substr(rest, 1, strpos(rest, '::') - 1) END AS f2,
+       CASE WHEN strpos(rest, '::') = 0 THEN '' ELSE substr(rest, strpos(rest, '::') + 2) END AS f3
+FROM ({_CAT_PARTS})
+"""
+
+SCAN_ITEMS_SQL = f"SELECT archive, line_no, f1, f2, f3 FROM ({_CAT_FIELDS})"
+
+SPLIT_FIXED_SQL = f"""
+SELECT archive, line_no, [f1, f2, f3] AS fields FROM (
+  SELECT archive, line_no,
+         CASE WHEN strpos(line, '::') = 0 THEN line ELSE substr(line, 1, strpos(line, '::') - 1) END AS f1,
+         CASE WHEN strpos(line, '::') = 0 THEN '' ELSE substr(line, strpos(line, '::') + 2) END AS rest
+  FROM film_lines) AS a,
+LATERAL (SELECT CASE WHEN strpos(rest, '::') = 0 THEN rest ELSE substr(rest, 1, strpos(rest, '::') - 1) END AS f2,
+                CASE WHEN strpos(rest, '::') = 0 THEN '' ELSE substr(rest, strpos(rest, '::') + 2) END AS f3)
+"""
+
+CAST_COLUMNS_SQL = f"SELECT archive, line_no, {_int_sql("trim(f1, ' ')")} AS film_id FROM ({_CAT_FIELDS})"
+
+_GOOD_FILMS = f"""
+SELECT archive, line_no, {_int_sql("trim(f1, ' ')")} AS film_id, trim(f2, ' ') AS title, trim(f3, ' ') AS genres,
+       nullif(regexp_extract(trim(f2, ' '), '[(]([^()]+)[)]$', 1), '') AS release_year
+FROM ({_CAT_FIELDS})
+WHERE {_int_sql("trim(f1, ' ')")} IS NOT NULL AND trim(f2, ' ') <> ''
+"""
+
+INGEST_CATALOGUE_LINES_SQL = _GOOD_FILMS
+
+MERGE_CATALOGUE_DELIVERY_SQL = f"""
+WITH g AS ({_GOOD_FILMS}),
+w AS (SELECT film_id, arg_max(title, d || chr(0) || lpad(CAST(line_no AS VARCHAR), 20, '0')) AS new_title,
+             nullif(arg_max(genres, d || chr(0) || lpad(CAST(line_no AS VARCHAR), 20, '0')), '') AS new_genres
+      FROM (SELECT *, regexp_replace(regexp_extract(archive, '([0-9]{{4}}[-/][0-9]{{2}}[-/][0-9]{{2}})', 1), '/', '-', 'g') AS d FROM g)
+      GROUP BY film_id)
+SELECT coalesce(f.film_id, w.film_id) AS film_id,
+       CASE WHEN w.film_id IS NOT NULL THEN w.new_title ELSE f.title END AS title,
+       CASE WHEN w.film_id IS NOT NULL THEN w.new_genres ELSE f.genres END AS genres,
+       CASE WHEN f.film_id IS NULL THEN 'inserted'
+            WHEN w.film_id IS NOT NULL AND NOT (f.title IS NOT DISTINCT FROM w.new_title
+                                                AND f.genres IS NOT DISTINCT FROM w.new_genres) THEN 'updated'
+            ELSE 'unchanged' END AS changed
+FROM films AS f FULL OUTER JOIN w ON f.film_id = w.film_id
+"""
+
+DERIVE_FEATURES_SQL = """
+SELECT film_id, title, genres, nullif(regexp_extract(title, '[(]([^()]+)[)]$', 1), '') AS release_year FROM films
+"""
+
+EXTRACT_RELEASE_YEAR_SQL = "SELECT film_id, nullif(regexp_extract(title, '[(]([^()]+)[)]$', 1), '') AS release_year FROM films"
+
+STRIP_ENCLOSING_SQL = """
+SELECT film_id, substr(m, 2, length(m) - 2) AS inner FROM (
+  SELECT film_id, nullif(regexp_extract(title, '([(][^()]+[)])$', 1), '') AS m FROM films) WHERE m IS NOT NULL
+"""
+
+VALIDATE_RATINGS_SQL = """
+WITH r AS (SELECT *, min(ts) OVER (PARTITION BY user_id, film_id) AS first_ts FROM ratings),
+counts AS (
+  SELECT 'null_rating' AS rule, count(*) FILTER (WHERE rating IS NULL) AS n FROM r
+  UNION ALL SELECT 'rating_out_of_range', count(*) FILTER (WHERE rating IS NOT NULL AND NOT rating BETWEEN 0.5 AND 5) FROM r
+  UNION ALL SELECT 'not_half_step', count(*) FILTER (WHERE rating BETWEEN 0.5 AND 5 AND rating * 2 <> floor(rating * 2)) FROM r
+  UNION ALL SELECT 'unknown_film', count(*) FILTER (WHERE film_id NOT IN (SELECT film_id FROM films)) FROM r
+  UNION ALL SELECT 'duplicate_row', (SELECT count(*) FROM ratings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings))
+  UNION ALL SELECT 'rerated', count(*) FILTER (WHERE ts > first_ts) FROM r)
+SELECT rule, CAST(n AS BIGINT) AS n_rows FROM counts
+"""
+
+DEDUPE_RATING_EVENTS_SQL = """
+SELECT user_id, film_id, arg_max(rating, ts) AS rating, max(ts) AS ts, count(DISTINCT ts) AS n_versions
+FROM (SELECT DISTINCT user_id, film_id, rating, ts FROM ratings WHERE rating BETWEEN 0.5 AND 5)
+GROUP BY user_id, film_id
+"""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetric.operators import aggregates, relational, trend
-from cinemetric.plans.prepare import holdout_split
+from cinemetric.plans.explore import histogram_sql, loess_sql
+from cinemetric.plans.prepare import SPLIT_CTES, TRAIN_CTES, holdout_split
 
 
 def _train(spark, data_dir) -> DataFrame:
@@ -88,3 +89,55 @@ def genre_weekly_trends(spark: SparkSession, data_dir: str, span: float = 0.75)
     """Weekly mean rating and its trend for every genre combination, smoothed in parallel."""
     weekly = _train(spark, data_dir).groupBy("genres", "week_ts").agg(F.avg("rating").alias("mean_rating"))
     return trend.smooth_series(weekly, ["genres"], "week_ts", "mean_rating", span)
+
+
+# Reference SQL (DuckDB dialect) over the training rows of the split.
+_TR = SPLIT_CTES + TRAIN_CTES
+
+
+def _on_training(body: str) -> str:
+    return _TR + ", res AS (" + body + ") SELECT * FROM res"
+
+
+ITEM_POPULARITY_HISTOGRAM_SQL = _on_training(
+    histogram_sql("SELECT count(*) AS x FROM tr GROUP BY film_id", "CAST(50 AS DOUBLE)")
+)
+
+ITEM_MEAN_HISTOGRAM_SQL = _on_training(histogram_sql("SELECT avg(rating) AS x FROM tr GROUP BY film_id", "(mx - m) / 29"))
+
+USER_MEAN_HISTOGRAM_SQL = _on_training(histogram_sql("SELECT avg(rating) AS x FROM tr GROUP BY user_id", "(mx - m) / 29"))
+
+MOST_RATED_TITLES_SQL = _on_training(
+    """SELECT title, n_ratings, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT title, count(*) AS n_ratings, rank() OVER (ORDER BY count(*) DESC) AS rank FROM tr GROUP BY title)
+WHERE rank <= 10"""
+)
+
+WEEKLY_RATING_TREND_SQL = _on_training(
+    "SELECT x AS week_ts, y AS mean_rating, trend FROM ("
+    + loess_sql("SELECT week_ts AS x, avg(rating) AS y FROM tr GROUP BY week_ts")
+    + ")"
+)
+
+MEAN_BY_RELEASE_YEAR_SQL = _on_training(
+    "SELECT release_year, avg(rating) AS mean_rating, count(*) AS n_ratings FROM tr GROUP BY release_year"
+)
+
+POPULAR_GENRE_MEANS_SQL = _on_training(
+    """SELECT genres, n_ratings, mean_rating,
+       CAST(row_number() OVER (ORDER BY mean_rating, genres NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT genres, count(*) AS n_ratings, avg(rating) AS mean_rating FROM tr GROUP BY genres HAVING count(*) > 100000)"""
+)
+
+SINGLE_GENRE_MEANS_SQL = _on_training(
+    """SELECT genre, count(*) AS n_ratings, avg(rating) AS mean_rating FROM (
+  SELECT rating, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM tr
+  WHERE genres IS NOT NULL AND genres <> '(no genres listed)')
+GROUP BY genre"""
+)
+
+GENRE_WEEKLY_TRENDS_SQL = _on_training(
+    "SELECT s AS genres, x AS week_ts, y AS mean_rating, trend FROM ("
+    + loess_sql("SELECT genres AS g, week_ts AS x, avg(rating) AS y FROM tr GROUP BY genres, week_ts", series="g")
+    + ")"
+)
