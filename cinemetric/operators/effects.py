@@ -50,7 +50,9 @@ class Effect:
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    mu: float
+    """``mu`` is the mean: a number, or the name of a column holding it per row."""
+
+    mu: object
     effects: tuple = ()
     grid: tuple = (0.0,)
 
@@ -66,6 +68,14 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _mu_sql(mu) -> str:
+    return _q(mu) if isinstance(mu, str) else f"CAST({float(mu)!r} AS DOUBLE)"
+
+
+def _mu_cols(mu) -> list[str]:
+    return [mu] if isinstance(mu, str) else []
+
+
 def _join_effect(df: DataFrame, e: Effect, tag: str) -> DataFrame:
     cols = [f"b{s} AS {tag}_{s}" for s in range(e.slots)]
     t = e.table.selectExpr(f"{_q(e.key)} AS {tag}_k", *cols)
@@ -79,30 +89,40 @@ def _join_effect(df: DataFrame, e: Effect, tag: str) -> DataFrame:
 def accumulate(df: DataFrame, model: AdditiveModel, start: str, op: str, prefix: str) -> DataFrame:
     """Add columns ``{prefix}{s}`` = start ``op`` (each effect), per slot.
 
-    ``start`` is a SQL expression and ``op`` is ``+`` or ``-``.  After each
-    lookup join the running sums are projected at once, so rows never carry
-    more than one effect's columns beyond the running sums.  Expressions are
-    built as SQL text so that a wide grid costs one call per projection.
+    ``start`` is a SQL expression and ``op`` is ``+`` or ``-``.  The running
+    value stays one column while the effects joined so far have one slot,
+    so a shuffle join on a large key (users) moves narrow rows; it widens to
+    one column per slot at the first grid effect.  After each lookup join
+    the running values are projected at once.  Expressions are built as SQL
+    text so that a wide grid costs one call per projection.
     """
     S = model.slots
     keep = [_q(c) for c in df.columns]
-    out = df.selectExpr(*keep, *[f"{start} AS {prefix}{s}" for s in range(S)])
+    width = 1
+    out = df.selectExpr(*keep, f"{start} AS {prefix}0")
     for i, e in enumerate(model.effects):
         tag = f"_e{i}"
         out = _join_effect(out, e, tag)
-        running = [f"{prefix}{s} {op} {tag}_{s if e.slots > 1 else 0} AS {prefix}{s}" for s in range(S)]
+        new_width = S if (e.slots > 1 or width > 1) else 1
+        running = [
+            f"{prefix}{s if width > 1 else 0} {op} {tag}_{s if e.slots > 1 else 0} AS {prefix}{s}"
+            for s in range(new_width)
+        ]
         out = out.selectExpr(*keep, *running)
+        width = new_width
+    if width < S:
+        out = out.selectExpr(*keep, *[f"{prefix}0 AS {prefix}{s}" for s in range(S)])
     return out
 
 
 def residuals(df: DataFrame, model: AdditiveModel, label: str = "rating") -> DataFrame:
     """Columns ``_r{s}`` = label - prediction of ``model`` at slot s."""
-    return accumulate(df, model, f"{_q(label)} - CAST({model.mu!r} AS DOUBLE)", "-", "_r")
+    return accumulate(df, model, f"{_q(label)} - {_mu_sql(model.mu)}", "-", "_r")
 
 
 def predictions(df: DataFrame, model: AdditiveModel, prefix: str = "pred") -> DataFrame:
     """Columns ``{prefix}{s}`` = mu + effects; null when any key is unseen."""
-    return accumulate(df, model, f"CAST({model.mu!r} AS DOUBLE)", "+", prefix)
+    return accumulate(df, model, _mu_sql(model.mu), "+", prefix)
 
 
 def residual_slots(model: AdditiveModel) -> int:
@@ -131,7 +151,8 @@ def fit_children(
     """
     keys = [k for k, _ in children]
     R = residual_slots(parent)
-    res = residuals(train.select(label, *sorted(set(keys) | {e.key for e in parent.effects})), parent, label)
+    cols = sorted(set(keys) | {e.key for e in parent.effects})
+    res = residuals(train.select(label, *_mu_cols(parent.mu), *cols), parent, label)
     sums = [F.expr(f"sum(_r{s}) AS _s{s}") for s in range(R)]
     count = F.expr("count(1) AS n")
     out_slots = [parent.slots if (R > 1 or lam == GRID) else 1 for _, lam in children]
@@ -166,12 +187,14 @@ class Fitter:
     prefix once.
     """
 
-    def __init__(self, train: DataFrame, train_id: str, label: str = "rating", grid=(0.0,)):
+    def __init__(self, train: DataFrame, train_id: str, label: str = "rating", grid=(0.0,), mu=None):
+        """``mu`` may name a column of ``train`` holding each row's mean; by
+        default it is the mean of ``label`` over ``train``."""
         self.train = train
         self.train_id = train_id
         self.label = label
         self.grid = tuple(float(g) for g in grid)
-        self._mu = None
+        self._mu = mu
         self._effects: dict[tuple, Effect] = {}
 
     @property
@@ -241,15 +264,17 @@ def sum_errors(
     models: dict,
     label: str = "rating",
     clamp: dict | None = None,
+    by: list[str] | None = None,
 ) -> DataFrame:
     """Score many models in one pass over ``df``.
 
     ``models`` maps a name to an :class:`AdditiveModel`; ``clamp`` maps a
     name to ``(lo, hi)`` bounds applied to its predictions.  Each distinct
-    effect is looked up once.  Returns one row per (model, slot):
-    ``model, slot, sse, n_scored, n``.
+    effect is looked up once.  Returns one row per (``by`` values, model,
+    slot): ``model, slot, sse, n_scored, n``.
     """
     clamp = clamp or {}
+    by = list(by or [])
     effects: dict[tuple, Effect] = {}
     for m in models.values():
         for e in m.effects:
@@ -257,7 +282,8 @@ def sum_errors(
     order = sorted(effects, key=lambda eid: (effects[eid].key, repr(eid)))
     tags = {eid: f"_x{j}" for j, eid in enumerate(order)}
     keys = sorted({e.key for e in effects.values()})
-    out = df.select(label, *keys)
+    mus = sorted({m.mu for m in models.values() if isinstance(m.mu, str)})
+    out = df.select(label, *by, *mus, *[k for k in keys if k not in by])
     for eid in order:
         out = _join_effect(out, effects[eid], tags[eid])
     aggs = ["count(1) AS n"]
@@ -265,7 +291,7 @@ def sum_errors(
     for mi, (name, m) in enumerate(models.items()):
         lohi = clamp.get(name)
         for s in range(m.slots):
-            p = " + ".join([f"CAST({m.mu!r} AS DOUBLE)"] + [f"{tags[e.eid]}_{s if e.slots > 1 else 0}" for e in m.effects])
+            p = " + ".join([_mu_sql(m.mu)] + [f"{tags[e.eid]}_{s if e.slots > 1 else 0}" for e in m.effects])
             if lohi is not None:
                 lo, hi = (f"CAST({float(v)!r} AS DOUBLE)" for v in lohi)
                 p = f"CASE WHEN ({p}) > {hi} THEN {hi} WHEN ({p}) < {lo} THEN {lo} ELSE ({p}) END"
@@ -274,8 +300,9 @@ def sum_errors(
             aggs.append(f"sum(power(({p}) - {_q(label)}, 2)) AS _q{mi}_{s}")
             lit = name.replace("'", "\\'")
             structs.append(f"named_struct('model', '{lit}', 'slot', {s}, 'sse', _q{mi}_{s}, 'n_scored', _c{mi}, 'n', n)")
-    total = out.agg(*[F.expr(a) for a in aggs])
-    return total.selectExpr(f"inline(array({', '.join(structs)}))")
+    exprs = [F.expr(a) for a in aggs]
+    total = out.groupBy(*by).agg(*exprs) if by else out.agg(*exprs)
+    return total.selectExpr(*[_q(b) for b in by], f"inline(array({', '.join(structs)}))")
 
 
 def rmse_column(strict: bool = True):

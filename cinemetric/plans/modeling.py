@@ -337,20 +337,36 @@ def _fold_of(cols=("user_id", "film_id", "ts"), folds=5):
 def cross_validated_lambda(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID, folds: int = 5) -> DataFrame:
     """Choose lambda by k-fold cross-validation on training only.
 
-    Each fold is scored by the model fitted on the other folds (clamped;
-    rows with unseen keys are skipped); cv_rmse is the mean over folds.
+    The model of fold f is fitted on the training rows outside fold f and
+    scores fold f (clamped; rows with unseen keys are skipped); cv_rmse is
+    the mean of the fold scores.  All fold models are fitted together: every
+    training row is repeated once per model it trains, keys become
+    (fold, key) pairs and each row carries its model's mean, so each effect
+    level is one pass for all folds and all lambdas.
     """
     grid = tuple(float(g) for g in grid)
 
     def build():
         split = holdout_split(spark, data_dir)
-        train = workspace.materialize(split.training.withColumn("_fold", _fold_of(folds=folds)), "cv-folds")
+        base = split.training.select("rating", *ALL_KEYS, "ts").withColumn("_fold", _fold_of(folds=folds)).drop("ts")
+        train = workspace.materialize(base, "cv-folds")
+        others = F.filter(F.array(*[F.lit(f) for f in range(folds)]), lambda x: x != F.col("_fold"))
+        expanded = train.select("*", F.explode(others).alias("_model"))
+        means = expanded.groupBy("_model").agg(F.avg("rating").alias("_mu"))
+        paired = [F.struct(F.col("_model").alias("f"), F.col(k).alias("k")).alias(k) for k in ALL_KEYS]
+        fit_rows = expanded.join(F.broadcast(means), "_model").select("rating", "_mu", *paired)
+        score_rows = (
+            train.withColumn("_model", F.col("_fold"))
+            .join(F.broadcast(means), "_model")
+            .select("rating", "_mu", "_model", *paired)
+        )
         parts = []
-        for f in range(folds):
-            rest = train.where(F.col("_fold") != f)
-            held = train.where(F.col("_fold") == f)
-            rows = _sweep_rows(spark, data_dir, rest, f"{split.split_id}:fold{f}of{folds}", held, grid, strict=False)
-            parts.append(rows.select("lam", F.col("rmse"), F.lit(f).alias("fold")))
+        for chunk in _chunks(grid):
+            fit = Fitter(fit_rows, f"{split.split_id}:cv{folds}", "rating", chunk, mu="_mu")
+            model = fit.model_of(chain(ALL_KEYS, GRID))
+            rows = sum_errors(score_rows, {"regularized": model}, clamp={"regularized": BOUNDS}, by=["_model"])
+            lam = F.element_at(F.array(*[F.lit(x) for x in chunk]), F.col("slot") + 1)
+            parts.append(rows.select(lam.alias("lam"), "_model", rmse_column(strict=False).alias("rmse")))
         allf = parts[0]
         for p in parts[1:]:
             allf = allf.unionByName(p)
