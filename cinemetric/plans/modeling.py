@@ -130,9 +130,20 @@ def best_lambda_value(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) ->
     return float(row["lam"])
 
 
-def regularized_model(spark: SparkSession, data_dir: str, lam: float) -> AdditiveModel:
-    """Film effect unshrunk, then user, genres, year and week shrunk by ``lam``."""
-    return fitter(spark, data_dir).model_of(chain(ALL_KEYS, float(lam)))
+def regularized_model(spark: SparkSession, data_dir: str, lam: float, keys=ALL_KEYS) -> AdditiveModel:
+    """Film effect unshrunk, then the other keys shrunk by ``lam``.
+
+    A lambda of the default grid is read from the sweep's effect tables
+    (one column per lambda), so the tuned model costs no refit.
+    """
+    lam = float(lam)
+    for chunk in _chunks(DEFAULT_GRID):
+        if lam in chunk and list(keys) == list(ALL_KEYS[: len(keys)]):
+            split = holdout_split(spark, data_dir)
+            grid_fit = Fitter(split.training, split.split_id, "rating", chunk)
+            full = grid_fit.model_of(chain(ALL_KEYS, GRID)).at_slot(chunk.index(lam))
+            return AdditiveModel(full.mu, full.effects[: len(keys)], full.grid)
+    return fitter(spark, data_dir).model_of(chain(keys, lam))
 
 
 def _models(spark, data_dir):
@@ -145,7 +156,7 @@ def _models(spark, data_dir):
         elif "|" in spec:
             out[name] = fit.marginal([(LETTER[c], 0.0) for c in spec.split("|")])
         elif spec.endswith("*"):
-            out[name] = fit.model_of(chain([LETTER[c] for c in spec[:-1]], lam))
+            out[name] = regularized_model(spark, data_dir, lam, [LETTER[c] for c in spec[:-1]])
         else:
             out[name] = fit.model_of(chain([LETTER[c] for c in spec]))
     return out
