@@ -286,20 +286,26 @@ def sum_errors(
     out = df.select(label, *by, *mus, *[k for k in keys if k not in by])
     for eid in order:
         out = _join_effect(out, effects[eid], tags[eid])
+    # Predictions are projected first (the clamp reuses the sum once), then
+    # one aggregate takes the counts and squared errors of every column.
+    preds = []
     aggs = ["count(1) AS n"]
     structs = []
     for mi, (name, m) in enumerate(models.items()):
         lohi = clamp.get(name)
         for s in range(m.slots):
             p = " + ".join([_mu_sql(m.mu)] + [f"{tags[e.eid]}_{s if e.slots > 1 else 0}" for e in m.effects])
+            preds.append(f"{p} AS _p{mi}_{s}")
+            q = f"_p{mi}_{s}"
             if lohi is not None:
                 lo, hi = (f"CAST({float(v)!r} AS DOUBLE)" for v in lohi)
-                p = f"CASE WHEN ({p}) > {hi} THEN {hi} WHEN ({p}) < {lo} THEN {lo} ELSE ({p}) END"
+                q = f"CASE WHEN {q} > {hi} THEN {hi} WHEN {q} < {lo} THEN {lo} ELSE {q} END"
             if s == 0:
-                aggs.append(f"count({p}) AS _c{mi}")
-            aggs.append(f"sum(power(({p}) - {_q(label)}, 2)) AS _q{mi}_{s}")
+                aggs.append(f"count(_p{mi}_0) AS _c{mi}")
+            aggs.append(f"sum(power(({q}) - {_q(label)}, 2)) AS _q{mi}_{s}")
             lit = name.replace("'", "\\'")
             structs.append(f"named_struct('model', '{lit}', 'slot', {s}, 'sse', _q{mi}_{s}, 'n_scored', _c{mi}, 'n', n)")
+    out = out.selectExpr(_q(label), *[_q(b) for b in by], *preds)
     exprs = [F.expr(a) for a in aggs]
     total = out.groupBy(*by).agg(*exprs) if by else out.agg(*exprs)
     return total.selectExpr(*[_q(b) for b in by], f"inline(array({', '.join(structs)}))")

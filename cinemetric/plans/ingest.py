@@ -31,8 +31,16 @@ def parse_rating_deliveries(delivered: DataFrame) -> tuple[DataFrame, DataFrame]
 
 def _ingested(spark: SparkSession, data_dir: str):
     def build():
-        good, bad = parse_rating_deliveries(tables.rating_lines(spark, data_dir))
-        return workspace.materialize(good, "delivered-events"), workspace.materialize(bad, "delivered-quarantine")
+        # One pass: every line is parsed once and written either to the
+        # events partition or to the quarantine partition of one table.
+        parsed = L.parse_rating_line(tables.rating_lines(spark, data_dir)).withColumn(
+            "quarantined", F.col("reason").isNotNull()
+        )
+        stored = workspace.materialize(
+            parsed.select(*EVENT_COLUMNS, "line", "reason", "quarantined"), "delivered-lines", partition_by=["quarantined"]
+        )
+        q = F.col("quarantined").cast("boolean")
+        return stored.where(~q).select(*EVENT_COLUMNS), stored.where(q).select("archive", "line_no", "line", "reason")
 
     sig = workspace.input_signature([tables.path_of(data_dir, "rating_lines")])
     return workspace.remembered(spark, ("ingest-ratings", sig), build)
@@ -118,12 +126,13 @@ def upsert_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catalogue(spark: SparkSession, data_dir: str):
     def build():
-        parsed = L.parse_catalogue_line(tables.film_lines(spark, data_dir))
-        good = parsed.where(F.col("reason").isNull()).select(
-            "archive", "line_no", "film_id", "title", "genres", "release_year"
+        parsed = L.parse_catalogue_line(tables.film_lines(spark, data_dir)).withColumn(
+            "quarantined", F.col("reason").isNotNull()
         )
-        bad = parsed.where(F.col("reason").isNotNull()).select("archive", "line_no", "line", "reason")
-        return workspace.materialize(good, "catalogue-lines"), workspace.materialize(bad, "catalogue-quarantine")
+        stored = workspace.materialize(parsed, "catalogue-lines", partition_by=["quarantined"])
+        q = F.col("quarantined").cast("boolean")
+        good = stored.where(~q).select("archive", "line_no", "film_id", "title", "genres", "release_year")
+        return good, stored.where(q).select("archive", "line_no", "line", "reason")
 
     sig = workspace.input_signature([tables.path_of(data_dir, "film_lines")])
     return workspace.remembered(spark, ("ingest-catalogue", sig), build)
