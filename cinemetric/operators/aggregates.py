@@ -25,37 +25,62 @@ def group_mean(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.groupBy(key).agg(F.avg(value).alias("mean_rating"), F.count(value).alias("n_ratings"))
 
 
-def column_summary(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per column: nulls, min, interpolated quartiles, max and mean, in one pass.
-
-    Quartiles interpolate between order statistics at positions p(n-1), as
-    ``percentile`` does exactly.
+def column_summary(df: DataFrame, columns: list[str], exact_integers: bool = True) -> DataFrame:
+    """Per column: nulls, min, interpolated quartiles, max and mean.
+
+    Quartiles interpolate between the order statistics at positions p(n-1).
+    Integer columns find those order statistics with the bounded
+    prefix-count search of :mod:`cinemetric.operators.order_stats`, so no
+    task or buffer holds all distinct values; other columns use Spark's
+    exact ``percentile``, which keeps one count per distinct value.
     """
+    from cinemetric.operators.order_stats import order_statistics, sortable_long_hex
+
+    integral = {"bigint", "int", "smallint", "tinyint"}
+    types = dict(df.dtypes)
+    exact_int = [c for c in columns if exact_integers and types[c] in integral]
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
         aggs += [
             (F.count(F.lit(1)) - F.count(c)).alias(f"{c}__nnull"),
+            F.count(c).alias(f"{c}__n"),
             F.min(x).alias(f"{c}__min"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max"),
             F.avg(x).alias(f"{c}__mean"),
         ]
-    one = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"{c}__nnull").cast("long").alias("n_null"),
-            F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q1"),
-            F.col(f"{c}__q")[1].alias("median"),
-            F.col(f"{c}__q")[2].alias("q3"),
-            F.col(f"{c}__max").alias("max"),
-            F.col(f"{c}__mean").alias("mean"),
-        )
-        for c in columns
-    ]
-    return one.select(F.inline(F.array(*rows)))
+        if c not in exact_int:
+            aggs.append(F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"))
+    one = df.agg(*aggs).first()
+    probs = (0.25, 0.5, 0.75)
+    quartiles = {}
+    wanted = {}
+    for c in exact_int:
+        n = one[f"{c}__n"]
+        if n:
+            wanted[c] = sorted({k for p in probs for k in (math.floor(p * (n - 1)) + 1, math.ceil(p * (n - 1)) + 1)})
+    if wanted:
+        long = df.select(
+            F.explode(F.array(*[F.struct(F.lit(c).alias("g"), sortable_long_hex(F.col(c).cast("long")).alias("v")) for c in wanted])).alias("e")
+        ).select("e.g", "e.v")
+        stats = order_statistics(long, "g", "v", wanted)
+        for c in wanted:
+            n = one[f"{c}__n"]
+            vals = []
+            for p in probs:
+                pos = p * (n - 1)
+                lo, hi = math.floor(pos), math.ceil(pos)
+                a = float(int(stats[(c, lo + 1)], 16) - 2**63)
+                b = float(int(stats[(c, hi + 1)], 16) - 2**63)
+                vals.append(a if lo == hi else (hi - pos) * a + (pos - lo) * b)
+            quartiles[c] = vals
+    rows = []
+    for c in columns:
+        q = quartiles.get(c) if c in exact_int else one[f"{c}__q"]
+        q = q or [None, None, None]
+        rows.append((c, one[f"{c}__nnull"], one[f"{c}__min"], q[0], q[1], q[2], one[f"{c}__max"], one[f"{c}__mean"]))
+    schema = "column string, n_null bigint, min double, q1 double, median double, q3 double, max double, mean double"
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def _bin_of(x, w: float, lo_bin: int):

@@ -36,60 +36,89 @@ def kth_smallest(
     ``value_col`` must be fixed-width text whose lexicographic order is the
     wanted order.  ``ks`` maps group values to 1-based ranks.
     """
-    pending = {g: ("", int(k)) for g, k in ks.items() if k and k > 0}
+    wanted = {g: [int(k)] for g, k in ks.items() if k and k > 0}
+    got = order_statistics(df, group_col, value_col, wanted, digits, exact_limit)
+    return {g: got[(g, ks[g])] for g in wanted}
+
+
+def _prefix_filter(pairs):
+    cond = None
+    for g, prefix in pairs:
+        c = F.col("g") == F.lit(g)
+        if prefix:
+            c = c & (F.substring("v", 1, len(prefix)) == F.lit(prefix))
+        cond = c if cond is None else (cond | c)
+    return cond
+
+
+def order_statistics(
+    df: DataFrame,
+    group_col: str,
+    value_col: str,
+    wanted: dict,
+    digits: int = 3,
+    exact_limit: int = 200_000,
+) -> dict:
+    """Return ``{(group, k): k-th smallest value}`` for every wanted 1-based k of each group."""
+    base = df.select(F.col(group_col).alias("g"), F.col(value_col).alias("v")).where(F.col("v").isNotNull())
+    pending = {(g, int(k)): ("", int(k)) for g, ks in wanted.items() for k in ks}
     result: dict = {}
-    base = df.select(F.col(group_col).alias("g"), F.col(value_col).alias("v"))
     width = None
+    length = 0
     while pending:
-        length = len(next(iter(pending.values()))[0])
-        cond = None
-        for g, (prefix, _) in pending.items():
-            c = (F.col("g") == F.lit(g)) & (F.substring("v", 1, length) == F.lit(prefix)) if length else (F.col("g") == F.lit(g))
-            cond = c if cond is None else (cond | c)
+        pairs = sorted({(g, prefix) for (g, _), (prefix, _) in pending.items()}, key=repr)
         rows = (
-            base.where(cond)
+            base.where(_prefix_filter(pairs))
             .groupBy("g", F.substring("v", 1, length + digits).alias("p"))
             .agg(F.count(F.lit(1)).alias("n"), F.max(F.length("v")).alias("w"))
             .collect()
         )
-        by_group: dict = {}
+        buckets: dict = {}
         for r in rows:
-            by_group.setdefault(r["g"], []).append((r["p"], r["n"], r["w"]))
+            buckets.setdefault(r["g"], []).append((r["p"], r["n"]))
             width = r["w"] if width is None else max(width, r["w"])
-        finish: dict = {}
-        nxt: dict = {}
-        for g, (prefix, k) in pending.items():
-            buckets = sorted(by_group.get(g, []))
-            seen = 0
-            chosen = None
-            for p, n, _ in buckets:
-                if seen + n >= k:
+        finish, nxt = {}, {}
+        for (g, k), (prefix, k_left) in pending.items():
+            seen, chosen = 0, None
+            for p, n in sorted(buckets.get(g, [])):
+                if not p.startswith(prefix):
+                    continue
+                if seen + n >= k_left:
                     chosen = (p, n)
                     break
                 seen += n
             if chosen is None:
-                raise ValueError(f"group {g!r} has fewer than {k} rows")
+                raise ValueError(f"group {g!r} has fewer than {k} values")
             p, n = chosen
-            k_left = k - seen
             if n <= exact_limit or len(p) >= (width or len(p)):
-                finish[g] = (p, k_left)
+                finish[(g, k)] = (p, k_left - seen)
             else:
-                nxt[g] = (p, k_left)
+                nxt[(g, k)] = (p, k_left - seen)
         if finish:
-            cond = None
-            for g, (p, _) in finish.items():
+            by_bucket: dict = {}
+            for (g, k), (p, k_left) in finish.items():
+                by_bucket.setdefault((g, p), set()).add(k_left)
+            ranks = F.create_map(
+                *[x for (g, p), r in by_bucket.items() for x in (F.lit(f"{g}\u0000{p}"), F.array(*[F.lit(v) for v in sorted(r)]))]
+            )
+            key = F.concat(F.col("g").cast("string"), F.lit("\u0000"), F.col("b"))
+            sub = base.where(_prefix_filter(list(by_bucket)))
+            sub = sub.select("g", "v", *[F.lit(None).cast("string").alias("b")])
+            pick = None
+            for (g, p) in by_bucket:
                 c = (F.col("g") == F.lit(g)) & (F.substring("v", 1, len(p)) == F.lit(p))
-                cond = c if cond is None else (cond | c)
-            want = F.create_map(*[x for g, (_, k) in finish.items() for x in (F.lit(g), F.lit(k))])
-            w = Window.partitionBy("g").orderBy("v")
+                pick = F.when(c, F.lit(p)) if pick is None else pick.when(c, F.lit(p))
+            sub = sub.withColumn("b", pick)
+            w = Window.partitionBy("g", "b").orderBy("v")
             picked = (
-                base.where(cond)
-                .withColumn("rn", F.row_number().over(w))
-                .where(F.col("rn") == F.element_at(want, F.col("g")))
-                .select("g", "v")
+                sub.withColumn("rn", F.row_number().over(w))
+                .where(F.array_contains(F.element_at(ranks, key), F.col("rn")))
+                .select("g", "b", "rn", "v")
                 .collect()
             )
-            for r in picked:
-                result[r["g"]] = r["v"]
+            found = {(r["g"], r["b"], r["rn"]): r["v"] for r in picked}
+            for (g, k), (p, k_left) in finish.items():
+                result[(g, k)] = found[(g, p, k_left)]
         pending = nxt
+        length += digits
     return result
