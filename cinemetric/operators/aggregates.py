@@ -49,7 +49,9 @@ def column_summary(df: DataFrame, columns: list[str], exact_integers: bool = Tru
             F.max(x).alias(f"{c}__max"),
             F.avg(x).alias(f"{c}__mean"),
         ]
-        if c not in exact_int:
+        if c in exact_int:
+            aggs += [F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi")]
+        else:
             aggs.append(F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"))
     one = df.agg(*aggs).first()
     probs = (0.25, 0.5, 0.75)
@@ -63,7 +65,17 @@ def column_summary(df: DataFrame, columns: list[str], exact_integers: bool = Tru
         long = df.select(
             F.explode(F.array(*[F.struct(F.lit(c).alias("g"), sortable_long_hex(F.col(c).cast("long")).alias("v")) for c in wanted])).alias("e")
         ).select("e.g", "e.v")
-        stats = order_statistics(long, "g", "v", wanted)
+        def hex_of(x):
+            return format((int(x) + 2**63) % 2**64, "016x")
+
+        start = {}
+        for c in wanted:
+            lo, hi = hex_of(one[f"{c}__lo"]), hex_of(one[f"{c}__hi"])
+            n = 0
+            while n < 16 and lo[n] == hi[n]:
+                n += 1
+            start[c] = lo[:n]
+        stats = order_statistics(long, "g", "v", wanted, start=start)
         for c in wanted:
             n = one[f"{c}__n"]
             vals = []

@@ -58,18 +58,26 @@ def order_statistics(
     wanted: dict,
     digits: int = 3,
     exact_limit: int = 200_000,
+    start: dict | None = None,
 ) -> dict:
-    """Return ``{(group, k): k-th smallest value}`` for every wanted 1-based k of each group."""
+    """Return ``{(group, k): k-th smallest value}`` for every wanted 1-based k of each group.
+
+    ``start`` may give, per group, a prefix that every value of the group
+    shares (such as the common prefix of its minimum and maximum), so the
+    search skips it.
+    """
+    start = start or {}
     base = df.select(F.col(group_col).alias("g"), F.col(value_col).alias("v")).where(F.col("v").isNotNull())
-    pending = {(g, int(k)): ("", int(k)) for g, ks in wanted.items() for k in ks}
+    pending = {(g, int(k)): (start.get(g, ""), int(k)) for g, ks in wanted.items() for k in ks}
     result: dict = {}
     width = None
-    length = 0
     while pending:
         pairs = sorted({(g, prefix) for (g, _), (prefix, _) in pending.items()}, key=repr)
+        lengths = {g: len(prefix) + digits for g, prefix in pairs}
+        blen = F.element_at(F.create_map(*[x for g, n in lengths.items() for x in (F.lit(g), F.lit(n))]), F.col("g"))
         rows = (
             base.where(_prefix_filter(pairs))
-            .groupBy("g", F.substring("v", 1, length + digits).alias("p"))
+            .groupBy("g", F.substring(F.col("v"), F.lit(1), blen).alias("p"))
             .agg(F.count(F.lit(1)).alias("n"), F.max(F.length("v")).alias("w"))
             .collect()
         )
@@ -120,5 +128,4 @@ def order_statistics(
             for (g, k), (p, k_left) in finish.items():
                 result[(g, k)] = found[(g, p, k_left)]
         pending = nxt
-        length += digits
     return result
