@@ -13,6 +13,16 @@ grid of S lambdas carries S columns ``b0 .. b{S-1}``, and residuals and
 predictions carry one column per grid slot.  Effects are small tables keyed
 by their key column; they are written to shared storage, never collected.
 
+An effect fitted for a grid on a one-column residual (the user effect after
+the unshrunk film effect) differs between slots only by its denominator, so
+it is stored as ``(key, n, sum)`` and expanded to the slot columns after the
+lookup join.  Its key may be as many as the rows (users), so the join
+shuffles; this way the shuffle moves three columns instead of one per slot.
+
+Several models can be fitted side by side over one table: with grouping
+columns ``by`` (such as a cross-validation fold), every effect is keyed by
+``(*by, key)`` and rows only meet the effects of their own group.
+
 Keys listed in ``NULL_SAFE_KEYS`` may be null; a null key forms its own
 group and matches the null key on lookup.  An unseen key gives a null
 effect, so its prediction is null.
@@ -34,18 +44,26 @@ GRID = "grid"
 
 @dataclass(frozen=True)
 class Effect:
-    """A fitted effect: ``table`` has the key column, ``n`` and ``b0 .. b{slots-1}``."""
+    """A fitted effect: ``table`` has the key column, ``n`` and ``b0 .. b{slots-1}``.
+
+    ``sums``, when set, holds the same effect as the key column, ``n`` and
+    ``_s0``, with ``b{s} = _s0 / (n + lams[s])``.  Both tables also hold the
+    grouping columns ``by``.
+    """
 
     eid: tuple
     key: str
     table: DataFrame = field(compare=False, hash=False)
     slots: int = 1
+    sums: DataFrame | None = field(default=None, compare=False, hash=False)
+    lams: tuple = ()
+    by: tuple = ()
 
     def at_slot(self, s: int) -> "Effect":
         if self.slots == 1:
             return self
-        t = self.table.select(self.key, "n", F.col(f"b{s}").alias("b0"))
-        return Effect(self.eid + (("slot", s),), self.key, t, 1)
+        t = self.table.select(*self.by, self.key, "n", F.col(f"b{s}").alias("b0"))
+        return Effect(self.eid + (("slot", s),), self.key, t, 1, by=self.by)
 
 
 @dataclass(frozen=True)
@@ -76,14 +94,25 @@ def _mu_cols(mu) -> list[str]:
     return [mu] if isinstance(mu, str) else []
 
 
+def _join_cond(df: DataFrame, t: DataFrame, e: Effect, tag: str):
+    cond = df[e.key].eqNullSafe(t[f"{tag}_k"]) if e.key in NULL_SAFE_KEYS else df[e.key] == t[f"{tag}_k"]
+    for j, b in enumerate(e.by):
+        cond = (df[b] == t[f"{tag}_g{j}"]) & cond
+    return cond
+
+
 def _join_effect(df: DataFrame, e: Effect, tag: str) -> DataFrame:
+    """Left-join the effect columns ``{tag}_0 .. {tag}_{slots-1}`` onto ``df``."""
+    group = [f"{_q(b)} AS {tag}_g{j}" for j, b in enumerate(e.by)]
+    if e.sums is not None and e.slots > 1:
+        t = e.sums.selectExpr(*group, f"{_q(e.key)} AS {tag}_k", f"n AS {tag}_n", f"_s0 AS {tag}_t")
+        joined = df.join(t, _join_cond(df, t, e, tag), "left")
+        expand = [f"{tag}_t / ({tag}_n + CAST({float(lam)!r} AS DOUBLE)) AS {tag}_{s}" for s, lam in enumerate(e.lams)]
+        return joined.selectExpr(*[_q(c) for c in df.columns], *expand)
     cols = [f"b{s} AS {tag}_{s}" for s in range(e.slots)]
-    t = e.table.selectExpr(f"{_q(e.key)} AS {tag}_k", *cols)
-    if e.key in NULL_SAFE_KEYS:
-        cond = df[e.key].eqNullSafe(t[f"{tag}_k"])
-    else:
-        cond = df[e.key] == t[f"{tag}_k"]
-    return df.join(t, cond, "left").drop(f"{tag}_k")
+    t = e.table.selectExpr(*group, f"{_q(e.key)} AS {tag}_k", *cols)
+    joined = df.join(t, _join_cond(df, t, e, tag), "left")
+    return joined.drop(f"{tag}_k", *[f"{tag}_g{j}" for j in range(len(e.by))])
 
 
 def accumulate(df: DataFrame, model: AdditiveModel, start: str, op: str, prefix: str) -> DataFrame:
@@ -142,16 +171,19 @@ def fit_children(
     parent_eid: tuple,
     label: str = "rating",
     name: str = "effect",
+    by: tuple = (),
 ) -> list[Effect]:
     """Fit sibling effects on the residual of ``parent`` in one pass.
 
     ``children`` lists ``(key, lam)`` with ``lam`` a number or ``GRID``.  One
     key is a plain grouped aggregate; several share one grouping-sets
     aggregate, so the residual is computed and shuffled once for all.
+    Effects are keyed by the grouping columns ``by`` and their key.
     """
+    by = tuple(by)
     keys = [k for k, _ in children]
     R = residual_slots(parent)
-    cols = sorted(set(keys) | {e.key for e in parent.effects})
+    cols = list(by) + sorted((set(keys) | {e.key for e in parent.effects}) - set(by))
     res = residuals(train.select(label, *_mu_cols(parent.mu), *cols), parent, label)
     sums = [F.expr(f"sum(_r{s}) AS _s{s}") for s in range(R)]
     count = F.expr("count(1) AS n")
@@ -160,22 +192,32 @@ def fit_children(
     def finish(tbl: DataFrame, key: str, lam, slots: int) -> DataFrame:
         lams = _lams(lam, parent.grid, slots)
         bs = [f"_s{s if R > 1 else 0} / (n + CAST({lams[s]!r} AS DOUBLE)) AS b{s}" for s in range(slots)]
-        return tbl.selectExpr(_q(key), "n", *bs)
+        return tbl.selectExpr(*[_q(b) for b in by], _q(key), "n", *bs)
+
+    def effect(tbl: DataFrame, key: str, lam, slots: int) -> Effect:
+        eid = parent_eid + ((key, lam),)
+        if R == 1 and slots > 1:
+            compact = tbl.select(*by, key, "n", "_s0")
+            lams = tuple(_lams(lam, parent.grid, slots))
+            return Effect(eid, key, finish(compact, key, lam, slots), slots, compact, lams, by)
+        return Effect(eid, key, finish(tbl, key, lam, slots), slots, by=by)
 
-    effects = []
     if len(children) == 1:
         key, lam = children[0]
-        agg = res.groupBy(key).agg(count, *sums)
+        agg = res.groupBy(*by, key).agg(count, *sums)
+        if R == 1 and out_slots[0] > 1:
+            return [effect(workspace.materialize(agg, f"{name}-{key}"), key, lam, out_slots[0])]
         table = workspace.materialize(finish(agg, key, lam, out_slots[0]), f"{name}-{key}")
-        effects.append(Effect(parent_eid + ((key, lam),), key, table, out_slots[0]))
-        return effects
+        return [Effect(parent_eid + ((key, lam),), key, table, out_slots[0], by=by)]
     m = len(keys)
-    agg = res.groupingSets([[k] for k in keys], *keys).agg(F.grouping_id().alias("_gid"), count, *sums)
+    # The grouping columns lead every set, so they never add to grouping_id.
+    agg = res.groupingSets([[*by, k] for k in keys], *by, *keys).agg(F.grouping_id().alias("_gid"), count, *sums)
     whole = workspace.materialize(agg, f"{name}-sets")
+    effects = []
     for i, (key, lam) in enumerate(children):
         gid = (2**m - 1) - 2 ** (m - 1 - i)
         part = whole.where(F.col("_gid") == F.lit(gid))
-        effects.append(Effect(parent_eid + ((key, lam),), key, finish(part, key, lam, out_slots[i]), out_slots[i]))
+        effects.append(effect(part, key, lam, out_slots[i]))
     return effects
 
 
@@ -187,12 +229,14 @@ class Fitter:
     prefix once.
     """
 
-    def __init__(self, train: DataFrame, train_id: str, label: str = "rating", grid=(0.0,), mu=None):
+    def __init__(self, train: DataFrame, train_id: str, label: str = "rating", grid=(0.0,), mu=None, by=()):
         """``mu`` may name a column of ``train`` holding each row's mean; by
-        default it is the mean of ``label`` over ``train``."""
+        default it is the mean of ``label`` over ``train``.  ``by`` names
+        grouping columns that key every effect, one model per group."""
         self.train = train
         self.train_id = train_id
         self.label = label
+        self.by = tuple(by)
         self.grid = tuple(float(g) for g in grid)
         self._mu = mu
         self._effects: dict[tuple, Effect] = {}
@@ -211,7 +255,7 @@ class Fitter:
     def _memo_key(self, eid):
         # An effect whose chain holds no grid step is the same for every grid.
         grid = self.grid if any(lam == GRID for _, lam in eid) else None
-        return ("effect", self.train_id, self.label, grid, eid)
+        return ("effect", self.train_id, self.label, self.by, grid, eid)
 
     def _known(self, eid):
         if eid in self._effects:
@@ -255,10 +299,16 @@ class Fitter:
                 parent = AdditiveModel(
                     self.mu, tuple(self._effects[parent_chain[:i]] for i in range(1, len(parent_chain) + 1)), self.grid
                 )
-                for e in fit_children(self.train, parent, steps, parent_chain, self.label):
+                for e in fit_children(self.train, parent, steps, parent_chain, self.label, by=self.by):
                     self._store(e)
 
 
+def _width_rank(e: Effect) -> int:
+    if e.slots == 1:
+        return 0
+    return 1 if e.sums is not None else 2
+
+
 def sum_errors(
     df: DataFrame,
     models: dict,
@@ -279,9 +329,11 @@ def sum_errors(
     for m in models.values():
         for e in m.effects:
             effects.setdefault(e.eid, e)
-    order = sorted(effects, key=lambda eid: (effects[eid].key, repr(eid)))
+    # Narrow lookups first: a join that shuffles (a key as many as the rows)
+    # then moves rows before they carry one column per slot.
+    order = sorted(effects, key=lambda eid: (_width_rank(effects[eid]), effects[eid].key, repr(eid)))
     tags = {eid: f"_x{j}" for j, eid in enumerate(order)}
-    keys = sorted({e.key for e in effects.values()})
+    keys = sorted({e.key for e in effects.values()} | {b for e in effects.values() for b in e.by})
     mus = sorted({m.mu for m in models.values() if isinstance(m.mu, str)})
     out = df.select(label, *by, *mus, *[k for k in keys if k not in by])
     for eid in order:

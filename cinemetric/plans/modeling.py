@@ -351,8 +351,8 @@ def cross_validated_lambda(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID
     The model of fold f is fitted on the training rows outside fold f and
     scores fold f (clamped; rows with unseen keys are skipped); cv_rmse is
     the mean of the fold scores.  All fold models are fitted together: every
-    training row is repeated once per model it trains, keys become
-    (fold, key) pairs and each row carries its model's mean, so each effect
+    training row is repeated once per model it trains, each effect is keyed
+    by (model, key) and each row carries its model's mean, so each effect
     level is one pass for all folds and all lambdas.
     """
     grid = tuple(float(g) for g in grid)
@@ -364,16 +364,15 @@ def cross_validated_lambda(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID
         others = F.filter(F.array(*[F.lit(f) for f in range(folds)]), lambda x: x != F.col("_fold"))
         expanded = train.select("*", F.explode(others).alias("_model"))
         means = expanded.groupBy("_model").agg(F.avg("rating").alias("_mu"))
-        paired = [F.struct(F.col("_model").alias("f"), F.col(k).alias("k")).alias(k) for k in ALL_KEYS]
-        fit_rows = expanded.join(F.broadcast(means), "_model").select("rating", "_mu", *paired)
+        fit_rows = expanded.join(F.broadcast(means), "_model").select("rating", "_mu", "_model", *ALL_KEYS)
         score_rows = (
             train.withColumn("_model", F.col("_fold"))
             .join(F.broadcast(means), "_model")
-            .select("rating", "_mu", "_model", *paired)
+            .select("rating", "_mu", "_model", *ALL_KEYS)
         )
         parts = []
         for chunk in _chunks(grid):
-            fit = Fitter(fit_rows, f"{split.split_id}:cv{folds}", "rating", chunk, mu="_mu")
+            fit = Fitter(fit_rows, f"{split.split_id}:cv{folds}", "rating", chunk, mu="_mu", by=("_model",))
             model = fit.model_of(chain(ALL_KEYS, GRID))
             rows = sum_errors(score_rows, {"regularized": model}, clamp={"regularized": BOUNDS}, by=["_model"])
             lam = F.element_at(F.array(*[F.lit(x) for x in chunk]), F.col("slot") + 1)

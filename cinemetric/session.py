@@ -38,6 +38,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cinem
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        # The model plans carry one column per lambda of a grid, and their
+        # generated methods pass HotSpot's 8000-byte limit for JIT
+        # compilation; without this option they run interpreted, several
+        # times slower.  On a cluster set it in spark.executor.extraJavaOptions.
+        .config("spark.driver.extraJavaOptions", "-XX:-DontCompileHugeMethods")
     )
     for k, v in JOB_SETTINGS.items():
         builder = builder.config(k, v)
