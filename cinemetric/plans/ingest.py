@@ -8,7 +8,7 @@ table with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetric import workspace
@@ -198,6 +198,43 @@ def merge_catalogue(films: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every film row, with the delivery line that set it.
+
+    A film's versions are its stored catalogue row (no archive) followed by
+    each good delivery line naming it, in delivery order: archive date, then
+    line number, then archive path.  ``version`` counts from 1, ``changed``
+    tells whether title or genres differ from the version before (always
+    true for the first), and ``is_current`` marks the last version, the one
+    the merge keeps.  An empty genres field is null, as in the merge.
+
+    The window partitions by film, so each partition sorts one film's
+    versions; nothing is collected.
+    """
+    delivered = ingest_catalogue_lines(spark, data_dir).select(
+        "film_id", "archive", "line_no", timefn.catalogue_day("archive").alias("_day"), "title",
+        F.nullif(F.col("genres"), F.lit("")).alias("genres"),
+    )
+    stored = tables.films(spark, data_dir).select(
+        "film_id", F.lit(None).cast("string").alias("archive"), F.lit(None).cast("long").alias("line_no"),
+        F.lit(None).cast("date").alias("_day"), "title", "genres",
+    )
+    order = [F.col("_day").asc_nulls_first(), F.col("line_no").asc_nulls_first(), F.col("archive").asc_nulls_first()]
+    w = Window.partitionBy("film_id").orderBy(*order)
+    prev_title, prev_genres = F.lag("title").over(w), F.lag("genres").over(w)
+    same = prev_title.eqNullSafe(F.col("title")) & prev_genres.eqNullSafe(F.col("genres"))
+    version = F.row_number().over(w)
+    versions = stored.unionByName(delivered).select(
+        "film_id", version.alias("version"), "archive", "line_no", "title", "genres",
+        (prev_title.isNull() | ~same).alias("changed"),
+        F.count(F.lit(1)).over(Window.partitionBy("film_id")).alias("_n"),
+    )
+    return versions.select(
+        "film_id", "version", "archive", "line_no", "title", "genres", "changed",
+        (F.col("version") == F.col("_n")).alias("is_current"),
+    )
+
+
 def merge_catalogue_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after the delivery is merged in, written as the new catalogue."""
     merged = merge_catalogue(tables.films(spark, data_dir), ingest_catalogue_lines(spark, data_dir))
@@ -416,3 +453,21 @@ SELECT user_id, film_id, arg_max(rating, ts) AS rating, max(ts) AS ts, count(DIS
 FROM (SELECT DISTINCT user_id, film_id, rating, ts FROM ratings WHERE rating BETWEEN 0.5 AND 5)
 GROUP BY user_id, film_id
 """
+
+CATALOGUE_HISTORY_SQL = f"""
+WITH g AS ({_GOOD_FILMS}),
+v AS (
+  SELECT film_id, CAST(NULL AS VARCHAR) AS archive, CAST(NULL AS BIGINT) AS line_no, CAST(NULL AS DATE) AS d, title, genres
+  FROM films
+  UNION ALL
+  SELECT film_id, archive, line_no,
+         TRY_CAST(regexp_replace(regexp_extract(archive, '([0-9]{{4}}[-/][0-9]{{2}}[-/][0-9]{{2}})', 1), '/', '-', 'g') AS DATE) AS d,
+         title, nullif(genres, '') AS genres
+  FROM g)
+SELECT film_id, CAST(row_number() OVER w AS INTEGER) AS version, archive, line_no, title, genres,
+       (lag(title) OVER w IS NULL
+        OR NOT (lag(title) OVER w IS NOT DISTINCT FROM title AND lag(genres) OVER w IS NOT DISTINCT FROM genres)) AS changed,
+       row_number() OVER w = count(*) OVER (PARTITION BY film_id) AS is_current
+FROM v
+WINDOW w AS (PARTITION BY film_id ORDER BY d ASC NULLS FIRST, line_no ASC NULLS FIRST, archive ASC NULLS FIRST)
+"""

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from cinemetric import workspace
 from cinemetric.functions.numeric import clamp_range
+from cinemetric.functions.timefn import epoch_to_timestamp
 from cinemetric.operators.effects import (
     GRID,
     AdditiveModel,
     Fitter,
     predictions,
+    residuals,
     rmse_column,
     sum_errors,
 )
@@ -305,6 +307,24 @@ def join_lookup_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("user_id", "film_id", "ts", *names.values())
 
 
+def user_year_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean residual of the five sequential effects per user and rating year.
+
+    The week effect takes up drift shared by all users; a user whose mean
+    residual moves from year to year has a taste drift the model misses.
+    Residuals are taken on the training rows, where every key has an
+    effect; the rating year is the calendar year of the rating time in UTC.
+    Effect lookups broadcast the tables under Spark's size threshold and
+    shuffle-join the rest (users, at scale); a partial aggregate in each
+    task shrinks the rows before the shuffle by (user, year).
+    """
+    fit = fitter(spark, data_dir)
+    model = fit.model_of(chain(ALL_KEYS))
+    res = residuals(fit.train.select("rating", "ts", *ALL_KEYS), model)
+    year = F.year(epoch_to_timestamp("ts")).alias("rating_year")
+    return res.groupBy(USER, year).agg(F.count(F.lit(1)).alias("n"), F.avg("_r0").alias("mean_residual"))
+
+
 def forward_selection(spark: SparkSession, data_dir: str, candidates=ALL_KEYS) -> DataFrame:
     """Greedy effect choice: each round adds the unused key whose sequential model scores best.
 
@@ -610,3 +630,13 @@ FINAL_RMSE_SQL = _with(_REG_CTES + [f"fp AS ({_FINAL_SELECT})"]) + (
     "SELECT CASE WHEN count(pred) = count(*) THEN sqrt(avg(power(pred - rating, 2))) END AS rmse, "
     "count(*) AS n, count(*) - count(pred) AS n_missing FROM fp"
 )
+
+USER_YEAR_DRIFT_SQL = _with(_effect_ctes(["iugyd"])) + (
+    "SELECT t.user_id, CAST(year(epoch_ms(t.ts * 1000)) AS INTEGER) AS rating_year, count(*) AS n, "
+    "avg(t.rating - (mu.mu + e_i.b + e_iu.b + e_iug.b + e_iugy.b + e_iugyd.b)) AS mean_residual "
+    "FROM tr AS t CROSS JOIN mu"
+    + "".join(
+        f" LEFT JOIN e_{n} ON t.{_SQL_KEY[n[-1]]} IS NOT DISTINCT FROM e_{n}.k" for n in ("i", "iu", "iug", "iugy", "iugyd")
+    )
+    + " GROUP BY 1, 2"
+)
