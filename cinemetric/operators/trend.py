@@ -25,8 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def loess_values(x: np.ndarray, y: np.ndarray, span: float = 0.75) -> np.ndarray:
-    """Trend at every x of one series (numpy, O(n^2) for n points)."""
+def loess_values(x: np.ndarray, y: np.ndarray, span: float = 0.75, block: int = 256) -> np.ndarray:
+    """Trend at every x of one series (numpy, O(n^2) for n points).
+
+    Target points are taken ``block`` at a time against all n points, so
+    memory stays at a few ``block x n`` arrays.
+    """
     n = len(x)
     out = np.full(n, np.nan)
     q = int(np.floor(span * n))
@@ -34,24 +38,29 @@ def loess_values(x: np.ndarray, y: np.ndarray, span: float = 0.75) -> np.ndarray
         return out
     x = x.astype(float)
     y = y.astype(float)
-    for i in range(n):
-        d = np.abs(x - x[i])
-        h = np.partition(d, q - 1)[q - 1]
-        if h <= 0:
-            continue
-        u = (x - x[i]) / h
+    for lo in range(0, n, block):
+        diff = x[None, :] - x[lo : lo + block, None]
+        h = np.partition(np.abs(diff), q - 1, axis=1)[:, q - 1]
+        usable = h > 0
+        u = diff / np.where(usable, h, 1.0)[:, None]
         au = np.abs(u)
         w = np.where(au < 1, (1 - au**3) ** 3, 0.0)
-        if np.count_nonzero(w > 0) < 3:
-            continue
-        s = [np.sum(w * u**k) for k in range(5)]
-        t = [np.sum(w * u**k * y) for k in range(3)]
+        # Moments sum w u^k (k < 5) and sum w u^k y (k < 3), one power at a time.
+        s, t, wk = [], [], w
+        for k in range(5):
+            s.append(wk.sum(axis=1))
+            if k < 3:
+                t.append(wk @ y)
+            if k < 4:
+                wk = wk * u
         A = s[2] * s[4] - s[3] ** 2
         B = s[2] * s[3] - s[1] * s[4]
         C = s[1] * s[3] - s[2] ** 2
         den = A * s[0] + B * s[1] + C * s[2]
-        if den != 0:
-            out[i] = (A * t[0] + B * t[1] + C * t[2]) / den
+        ok = usable & (np.count_nonzero(w > 0, axis=1) >= 3) & (den != 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            val = (A * t[0] + B * t[1] + C * t[2]) / den
+        out[lo : lo + block] = np.where(ok, val, np.nan)
     return out
 
 
@@ -76,4 +85,9 @@ def smooth_series(points: DataFrame, series: list[str], x: str, y: str, span: fl
         sel = sel.withColumn("_one", F.lit(1))
         grouped = sel.groupBy("_one")
         return grouped.applyInPandas(lambda p: fit(p.drop(columns=["_one"])), schema)
-    return sel.groupBy(*series).applyInPandas(fit, schema)
+    # The points are few but the fits cost Python time, so spread the series
+    # over the configured number of shuffle partitions instead of letting
+    # adaptive execution pack them into a few tasks; the grouping below
+    # reuses this partitioning.
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sel.repartition(parts, *series).groupBy(*series).applyInPandas(fit, schema)

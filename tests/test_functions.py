@@ -129,3 +129,25 @@ def test_rating_line_reasons(spark):
     got = {r.line_no: r.reason for r in L.parse_rating_line(df).collect()}
     assert [i for i, r in sorted(got.items()) if r is None] == [0, 1, 2]
     assert all(got[i] is not None for i in range(3, len(raw)))
+
+
+def test_loess_reproduces_a_quadratic_and_handles_degenerate_series():
+    import numpy as np
+
+    from cinemetric.operators.trend import loess_values
+
+    x = np.arange(0, 600, dtype=np.int64) * 604800
+    xs = x / 604800.0
+    y = 3.0 + 0.01 * xs - 0.00002 * xs**2
+    # Every local quadratic fit of an exact quadratic returns the quadratic,
+    # also across block boundaries of the vectorized evaluation.
+    got = loess_values(x, y, block=64)
+    assert np.allclose(got, y, rtol=0, atol=1e-9)
+    # Fewer than three points, or all x equal, leave no usable fit.
+    assert np.isnan(loess_values(np.array([1, 2]), np.array([1.0, 2.0]))).all()
+    assert np.isnan(loess_values(np.array([5, 5, 5, 5]), np.array([1.0, 2.0, 3.0, 4.0]))).all()
+    assert loess_values(np.array([], dtype=np.int64), np.array([])).size == 0
+    # Repeated x values take part in the fit like any other points.
+    xr = np.array([0, 0, 0, 1, 2, 3, 4, 5, 6, 7], dtype=np.int64)
+    yr = 1.0 + 2.0 * xr
+    assert np.allclose(loess_values(xr, yr, span=0.9), yr, atol=1e-9)
