@@ -88,3 +88,21 @@ def test_stream_results_equal_batch_ingest(spark, sf0001):
     got = {r.week_ts: r.mean_rating for r in feed.stream_weekly_mean(spark, sf0001).collect()}
     assert {r.week_ts for r in weekly} == set(got)
     assert all(got[r.week_ts] == pytest.approx(r.mean_rating, abs=1e-12) for r in weekly)
+
+
+def test_genre_effect_leaderboard_agrees_with_the_models_it_compares(spark, sf0001):
+    from cinemetric.plans import genres
+
+    got = {r.model: r for r in genres.genre_effect_leaderboard(spark, sf0001).collect()}
+    assert sorted(r.rank for r in got.values()) == [1, 2, 3, 4]
+    board = {r.ordinal: r.rmse for r in modeling.model_leaderboard(spark, sf0001).collect()}
+    single = genres.single_genre_effects(spark, sf0001).first().rmse
+    assert math.isclose(got["film+user+genres"].rmse, board[12], rel_tol=1e-12)
+    assert math.isclose(got["five effects"].rmse, board[16], rel_tol=1e-12)
+    assert math.isclose(got["film+user+single genres"].rmse, single, rel_tol=1e-12)
+    # The five-effect single-genre model refits year and week on its own
+    # residual, so it differs from the combination model but scores every row.
+    five_single = got["five effects, single genres"].rmse
+    assert five_single is not None and five_single != board[16]
+    ordered = sorted(got.values(), key=lambda r: r.rank)
+    assert [r.rmse for r in ordered] == sorted(r.rmse for r in ordered)
