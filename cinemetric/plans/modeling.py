@@ -380,6 +380,11 @@ def cross_validated_lambda(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID
     def build():
         split = holdout_split(spark, data_dir)
         base = split.training.select("rating", *ALL_KEYS, "ts").withColumn("_fold", _fold_of(folds=folds)).drop("ts")
+        # Every row is repeated per fold model in the scan of this table, so
+        # a small training table read as few files would leave cores idle.
+        cores = spark.sparkContext.defaultParallelism
+        if base.rdd.getNumPartitions() < cores:
+            base = base.repartition(cores)
         train = workspace.materialize(base, "cv-folds")
         others = F.filter(F.array(*[F.lit(f) for f in range(folds)]), lambda x: x != F.col("_fold"))
         expanded = train.select("*", F.explode(others).alias("_model"))
