@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinemetric.llm import arrays
 
@@ -96,18 +97,24 @@ def pieces(docs: DataFrame, doc_id: str, text: str, wanted: DataFrame) -> DataFr
 
 
 def with_spans(docs: DataFrame, doc_id: str, text: str, spans: DataFrame) -> DataFrame:
-    """Every document as ``id, text, begins, ends``, the arrays holding its byte spans.
+    """Every document as ``row, text, begins, ends``, the arrays holding its byte spans.
 
     ``spans`` has ``id, at, end``.  A document's spans are bounded by its own
-    length, so they fit one row.
+    length, so they fit one row.  ``row`` holds the document's other columns.
     """
     lists = spans.groupBy("id").agg(F.collect_list(F.struct("at", "end")).alias("spans"))
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
+    texts = docs.select(F.col(doc_id).cast("long").alias("id"), others.alias("row"), F.col(text).alias("text"))
     return texts.join(lists, "id", "left").select(
-        "id", "text", F.col("spans.at").alias("begins"), F.col("spans.end").alias("ends")
+        "row", "text", F.col("spans.at").alias("begins"), F.col("spans.end").alias("ends")
     )
 
 
+def row_type(docs: DataFrame, text: str) -> str:
+    """Type of the column ``row`` of :func:`with_spans`."""
+    return T.StructType([f for f in docs.schema.fields if f.name != text]).simpleString()
+
+
 def covered(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
     """Which bytes of a batch of :func:`with_spans` lie in a span of their row."""
     change = np.zeros(offsets[-1] + 1, np.int32)

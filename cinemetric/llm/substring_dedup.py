@@ -21,11 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.llm import arrays
-from cinemetric.llm.anchors import covered, pieces, rows_from, segments, with_spans
+from cinemetric.llm.anchors import covered, pieces, row_type, rows_from, segments, with_spans
 from cinemetric.llm.staging import Scratch
 
 #: Distinct segments whose anchors one automaton serves.
@@ -170,12 +171,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep = np.cumsum(change[:-1]) == 0
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("id"),
-                    rows_from(data, keep, offsets, pa.string()),
+                    part.column("row"),
+                    pc.if_else(part.column("text").is_null(), None, rows_from(data, keep, offsets, pa.string())),
                     pa.array(np.diff(words.first)),
                     pa.array(np.bincount(words.row[gone], minlength=part.num_rows)),
                 ],
-                ["doc_id", "text", "n_words", "n_removed"],
+                ["row", "text", "n_words", "n_removed"],
             )
 
 
@@ -186,11 +187,13 @@ def remove_repeated_passages(
 
     Words are what stands between ASCII white space, compared unchanged.
     Windows are judged on the texts as given, and the document with the
-    smallest id keeps its copy.  Returns per document ``doc_id``, the
-    remaining ``text`` with its own white space, ``n_words`` and
-    ``n_removed``.  A null text counts as empty.  Rows without an id come back
-    unchanged; rows that share an id are cut alike where their texts agree.
+    smallest id keeps its copy.  Returns one row per input row: its other
+    columns as the struct ``row``, the remaining ``text`` with its own white
+    space, ``n_words`` and ``n_removed``.  A null text has no words and stays null.  Rows
+    without an id come back uncut; rows that share an id count as one
+    document.
     """
     scratch = Scratch(docs.sparkSession)
     spans = repeated_passages(docs, doc_id, text, length, core, scratch)
-    return with_spans(docs, doc_id, text, spans).mapInArrow(_cut, "doc_id long, text string, n_words long, n_removed long")
+    schema = f"row {row_type(docs, text)}, text string, n_words long, n_removed long"
+    return with_spans(docs, doc_id, text, spans).mapInArrow(_cut, schema)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.llm import arrays
-from cinemetric.llm.anchors import covered, pieces, rows_from, segments, with_spans
+from cinemetric.llm.anchors import covered, pieces, row_type, rows_from, segments, with_spans
 from cinemetric.llm.staging import Scratch
 
 #: Suffixes in a sorted run, and in a range that one task merges.
@@ -239,13 +239,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before[offsets[:-1][offsets[:-1] < len(data)]] = False
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("id"),
+                    part.column("row"),
                     rows_from(data, ~gone, offsets, pa.binary()),
                     pa.array(np.diff(offsets)),
                     pa.array(np.bincount(row[gone], minlength=part.num_rows)),
                     pa.array(np.bincount(row[gone & ~before], minlength=part.num_rows)),
                 ],
-                ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
+                ["row", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
 
@@ -256,13 +256,12 @@ def remove_repeated_strings(
 
     Texts count as UTF-8 bytes and matches stay inside one document.  Copies
     within a document and overlapping ones count; strings are judged on the
-    texts as given, so no copy is spared.  Returns per document ``doc_id``,
-    the bytes ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``, the number
+    texts as given, so no copy is spared.  Returns one row per input row: its
+    other columns as the struct ``row``, the bytes ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``, the number
     of maximal removed runs.  A cut may split a character, hence bytes.  A
     null text counts as empty.  Rows without an id come back unchanged.
     """
     scratch = Scratch(docs.sparkSession)
     spans = repeated_strings(docs, doc_id, text, length, core, scratch)
-    return with_spans(docs, doc_id, text, spans).mapInArrow(
-        _cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-    )
+    schema = f"row {row_type(docs, text)}, kept binary, n_bytes long, n_removed long, n_spans long"
+    return with_spans(docs, doc_id, text, spans).mapInArrow(_cut, schema)
