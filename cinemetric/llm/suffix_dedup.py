@@ -204,7 +204,7 @@ def repeated_strings(docs: DataFrame, doc_id: str, text: str, length: int, core:
         .select("key", "content", "first.*", "known"),
         "distinct-segments",
     )
-    open_keys = distinct.where("not known").select("key").distinct()
+    open_keys = scratch.write(distinct.where("not known").select("key").distinct(), "open-anchors")
     parts = scratch.write(pieces(docs, doc_id, text, distinct.join(open_keys, "key")), "open-segments")
 
     # Range bounds only spread the work, so a few thousand suffixes tell them.
@@ -225,7 +225,7 @@ def repeated_strings(docs: DataFrame, doc_id: str, text: str, length: int, core:
         ),
         "repeated-strings",
     )
-    scratch.drop(shared, kept, distinct, parts, runs)
+    scratch.drop(shared, kept, distinct, open_keys, parts, runs)
     return spans
 
 
