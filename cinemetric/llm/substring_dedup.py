@@ -12,7 +12,9 @@ first leave only segments that may repeat.  Among those,
 
 The reference is the corpus itself, which has no size bound.  So an automaton
 is not broadcast to every task but built in the task that receives all
-segments of its anchors, each distinct segment once.
+segments of its anchors, each distinct segment once.  An anchor with very many
+distinct segments, such as a common line in ever new surroundings, would make
+an automaton without bound; its windows are looked up one by one instead.
 """
 
 from __future__ import annotations
@@ -29,8 +31,11 @@ from cinemetric.llm import arrays
 from cinemetric.llm.anchors import covered, pieces, row_type, rows_from, segments, with_spans
 from cinemetric.llm.staging import Scratch
 
-#: Distinct segments whose anchors one automaton serves.
+#: Distinct segments that one automaton serves, and the most with one anchor.
 SHARD_SEGMENTS = 4_000
+ANCHOR_SEGMENTS = 500
+
+_SEEN = "key long, content long, seen array<struct<from:long,to:long>>"
 
 
 class SuffixAutomaton:
@@ -121,6 +126,42 @@ def _match_shard(length: int):
     return match
 
 
+def _single_windows(length: int):
+    """Every window of the segments with its hash and byte span."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.slices(batch, "piece"):
+                data, offsets = arrays.utf8(part.column("piece"))
+                words = arrays.Words(data, offsets)
+                windows = arrays.SpanHash(words.hashes()).every(length)
+                at = np.flatnonzero(arrays.valid_starts(words.first, length, len(words.start)))
+                row = words.row[at]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(windows[at].view(np.int64)),
+                        *(part.column(c).take(pa.array(row)) for c in ("key", "content", "id")),
+                        pa.array(words.start[at] - offsets[row]),
+                        pa.array(words.end[at + length - 1] - offsets[row]),
+                    ],
+                    ["window", "key", "content", "id", "from", "to"],
+                )
+
+    return cut
+
+
+def _match_windows(parts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """What :func:`_match_shard` finds, by the least document of every window."""
+    schema = "window long, key long, content long, id long, from long, to long"
+    windows = parts.select("key", "content", "id", "piece").mapInArrow(_single_windows(length), schema)
+    least = scratch.write(
+        windows.groupBy("window").agg(F.min("id").alias("least"), F.max("id").alias("last")).where("least < last").drop("last"),
+        "window-documents",
+    )
+    earlier = windows.join(least, "window").where("least < id")
+    return earlier.groupBy("key", "content").agg(F.collect_list(F.struct("from", "to")).alias("seen"))
+
+
 def repeated_passages(docs: DataFrame, doc_id: str, text: str, length: int, core: int, scratch: Scratch) -> DataFrame:
     """Byte spans ``(id, at, end)`` of windows that an earlier document holds."""
     found = segments(docs, doc_id, text, length, core, "words").drop("copies")
@@ -133,15 +174,13 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, length: int, core
         kept.groupBy("key", "content").agg(F.min(F.struct("id", "at", "size")).alias("first")).select("key", "content", "first.*"),
         "distinct-segments",
     )
-    varied = distinct.groupBy("key").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("key")
-    reference = scratch.write(distinct.join(varied, "key"), "reference-segments")
-    shards = max(1, reference.count() // SHARD_SEGMENTS)
-    matched = scratch.write(
-        pieces(docs, doc_id, text, reference)
-        .groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
-        .applyInArrow(_match_shard(length), "key long, content long, seen array<struct<from:long,to:long>>"),
-        "matched-segments",
-    )
+    varied = scratch.write(distinct.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "varied-anchors")
+    reference = scratch.write(pieces(docs, doc_id, text, distinct.join(varied, "key")), "reference-segments")
+    narrow = reference.where(F.col("n") <= ANCHOR_SEGMENTS)
+    shards = max(1, narrow.count() // SHARD_SEGMENTS)
+    by_automaton = narrow.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).applyInArrow(_match_shard(length), _SEEN)
+    by_window = _match_windows(reference.where(F.col("n") > ANCHOR_SEGMENTS), length, scratch)
+    matched = scratch.write(by_automaton.union(by_window), "matched-segments")
     decided = scratch.write(
         distinct.select("key", "content", F.col("id").alias("first")).join(matched, ["key", "content"], "left"), "decided-segments"
     )
@@ -152,7 +191,7 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, length: int, core
         .select("id", (F.col("at") + F.col("s.from")).alias("at"), (F.col("at") + F.col("s.to")).alias("end")),
         "repeated-passages",
     )
-    scratch.drop(shared, kept, distinct, reference, matched, decided)
+    scratch.drop(shared, kept, distinct, varied, reference, matched, decided)
     return spans
 
 
