@@ -3,8 +3,9 @@
 Every byte covered by a string of ``length`` bytes that also starts anywhere
 else goes, wherever the other copy stands.  Shared anchors
 (:mod:`cinemetric.llm.anchors`) settle most text: a segment that occurs twice
-as a whole goes whole.  Segments that only share an anchor are sorted suffix
-by suffix:
+as a whole goes whole.  Segments that only share an anchor are cut again by
+longer anchors, which leaves little more than the ends of repeated passages.
+Those are sorted suffix by suffix:
 
 1. each task sorts its suffixes into runs.  A run is front-coded: a suffix
    holds the length of the prefix it shares with the one before and only the
@@ -34,8 +35,8 @@ from cinemetric.llm.anchors import covered, pieces, row_type, rows_from, segment
 from cinemetric.llm.staging import Scratch
 
 #: Suffixes in a sorted run, and in a range that one task merges.
-RUN_SUFFIXES = 150_000
-RANGE_SUFFIXES = 300_000
+RUN_SUFFIXES = 50_000
+RANGE_SUFFIXES = 200_000
 
 _RUN = "part int, id long, at long, shared binary, rest binary, ids binary, starts binary, known binary"
 
@@ -191,8 +192,13 @@ def _merge_range(length: int):
     return merge
 
 
-def repeated_strings(docs: DataFrame, doc_id: str, text: str, length: int, core: int, scratch: Scratch) -> DataFrame:
-    """Byte spans ``(id, at, end)`` of strings of ``length`` bytes that start elsewhere too."""
+def _settled(docs: DataFrame, doc_id: str, text: str, length: int, core: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Spans ``(id, at, end)`` of segments that repeat whole, and the segments left open.
+
+    Open segments come once for each content, with their bytes as ``piece``;
+    those that repeat whole are among them, as ``known``, where an open one
+    shares their anchor.
+    """
     found = segments(docs, doc_id, text, length, core, "bytes")
     shared = scratch.write(
         found.groupBy("key").agg(F.sum("copies").alias("n")).where("n > 1").select("key"), "shared-anchors"
@@ -206,7 +212,18 @@ def repeated_strings(docs: DataFrame, doc_id: str, text: str, length: int, core:
     )
     open_keys = scratch.write(distinct.where("not known").select("key").distinct(), "open-anchors")
     parts = scratch.write(pieces(docs, doc_id, text, distinct.join(open_keys, "key")), "open-segments")
+    repeated = scratch.write(
+        kept.join(distinct.where("known").select("key", "content"), ["key", "content"]).select(
+            "id", "at", (F.col("at") + F.col("size")).alias("end")
+        ),
+        "repeated-segments",
+    )
+    scratch.drop(shared, kept, distinct, open_keys)
+    return repeated, parts
+
 
+def _sorted_repeats(parts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """Spans ``(id, at, end)`` of strings in open segments that occur again, by merging sorted runs."""
     # Range bounds only spread the work, so a few thousand suffixes tell them.
     total = parts.agg(F.sum(F.col("size") - length + 1).alias("n"), F.count("*").alias("segments")).first()
     ranges = max(1, (total["n"] or 0) // RANGE_SUFFIXES)
@@ -218,14 +235,22 @@ def repeated_strings(docs: DataFrame, doc_id: str, text: str, length: int, core:
     runs = scratch.write(parts.select("id", "at", "size", "known", "piece").mapInArrow(_runs(length, bounds), _RUN), "suffix-runs")
     merged_places = runs.where("part >= 0").groupBy("part").applyInArrow(_merge_range(length), "id long, at long")
     places = merged_places.union(runs.where("part < 0").select("id", "at"))
-    whole = kept.join(distinct.where("known").select("key", "content"), ["key", "content"])
+    return places.select("id", "at", (F.col("at") + length).alias("end"))
+
+
+def repeated_strings(
+    docs: DataFrame, doc_id: str, text: str, length: int, core: int, second_core: int, scratch: Scratch
+) -> DataFrame:
+    """Byte spans ``(id, at, end)`` of strings of ``length`` bytes that start elsewhere too."""
+    whole, parts = _settled(docs, doc_id, text, length, core, scratch)
+    # Open segments are texts of their own, named by their content.
+    inner, rest = _settled(parts.select("content", "piece"), "content", "piece", length, second_core, scratch)
+    inside = inner.union(_sorted_repeats(rest, length, scratch)).withColumnRenamed("id", "content")
+    placed = inside.join(parts.select("content", "id", F.col("at").alias("base")), "content")
     spans = scratch.write(
-        places.select("id", "at", (F.col("at") + length).alias("end")).union(
-            whole.select("id", "at", (F.col("at") + F.col("size")).alias("end"))
-        ),
-        "repeated-strings",
+        whole.union(placed.select("id", F.col("at") + F.col("base"), F.col("end") + F.col("base"))), "repeated-strings"
     )
-    scratch.drop(shared, kept, distinct, open_keys, parts, runs)
+    scratch.drop(whole, parts, inner, rest)
     return spans
 
 
@@ -250,10 +275,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_strings(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200, core: int = 136
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200, core: int = 136, second_core: int = 190
 ) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that occurs again.
 
+    Anchors are hashes of ``core`` bytes, then of ``second_core``; the lengths
+    change the work, not the result.
     Texts count as UTF-8 bytes and matches stay inside one document.  Copies
     within a document and overlapping ones count; strings are judged on the
     texts as given, so no copy is spared.  Returns one row per input row: its
@@ -262,6 +289,6 @@ def remove_repeated_strings(
     null text counts as empty.  Rows without an id come back unchanged.
     """
     scratch = Scratch(docs.sparkSession)
-    spans = repeated_strings(docs, doc_id, text, length, core, scratch)
+    spans = repeated_strings(docs, doc_id, text, length, core, second_core, scratch)
     schema = f"row {row_type(docs, text)}, kept binary, n_bytes long, n_removed long, n_spans long"
     return with_spans(docs, doc_id, text, spans).mapInArrow(_cut, schema)
