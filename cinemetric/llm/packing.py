@@ -37,7 +37,7 @@ class WordTokenizer:
     #: Stands between words that are encoded together; it is a word of its own.
     MARK = "\x01"
 
-    def __init__(self, path: str, limit: int = 700_000):
+    def __init__(self, path: str, limit: int = 3_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -47,50 +47,57 @@ class WordTokenizer:
         self._reset()
 
     def _reset(self) -> None:
-        self.place: dict[int, int] = {}
+        """Forget all words: their sorted hashes, numbers by hash, and ids by number."""
+        self.hashes = np.zeros(0, np.uint64)
+        self.number = np.zeros(0, np.int64)
         self.begin = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and the number of ids of each."""
-        odd = [self.MARK in w or "<|" in w for w in words]
-        plain = [self.MARK if o else w for w, o in zip(words, odd)]
-        groups = [f" {self.MARK} ".join(plain[i : i + 200]) + f" {self.MARK}" for i in range(0, len(plain), 200)]
-        if any(odd):
-            encoded = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
-            return np.array([i for e in encoded for i in e], np.uint32), np.array([len(e) for e in encoded])
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)])
+        odd = {i: w for i, w in enumerate(words) if self.MARK in w or "<|" in w}
+        plain = [w for i, w in enumerate(words) if i not in odd]
+        groups = [f" {self.MARK} ".join([*plain[i : i + 200], ""]) for i in range(0, len(plain), 200)]
+        encoded = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in encoded)])
         marks = np.flatnonzero(ids == self.mark)
-        return ids[ids != self.mark], np.diff(np.append(-1, marks)) - 1
+        sizes = np.diff(np.append(-1, marks)) - 1
+        ids = ids[ids != self.mark]
+        if odd:
+            # Words that hold the mark or look like special tokens go one by one.
+            each = iter(np.split(ids, np.cumsum(sizes)[:-1]))
+            lists = [
+                np.array(self.tokenizer.encode(odd[i], add_special_tokens=False).ids, np.uint32) if i in odd else next(each)
+                for i in range(len(words))
+            ]
+            return np.concatenate(lists), np.array([len(x) for x in lists])
+        return ids, sizes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and each text's first position, with the total last."""
         data, offsets = arrays.utf8(texts)
         words = arrays.Words(data, offsets)
+        if not len(words.start):
+            return self.ids[:0], words.first
         distinct, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self.place) + len(distinct) > self.limit:
+        if len(self.hashes) + len(distinct) > self.limit:
             self._reset()
-        keys = distinct.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.place]
-        if new:
-            at = first[new]
-            raw = data.tobytes()
-            strings = [raw[a:b].decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
-            odd = [w for w in strings if self.MARK in w or "<|" in w]
-            order = [i for i, w in zip(new, strings) if not (self.MARK in w or "<|" in w)]
-            order += [i for i, w in zip(new, strings) if self.MARK in w or "<|" in w]
-            plain = [w for w in strings if not (self.MARK in w or "<|" in w)]
-            for group in (plain, odd):
-                if group:
-                    ids, sizes = self._encode(group)
-                    self.ids = np.append(self.ids, ids)
-                    self.begin = np.append(self.begin, self.begin[-1] + np.cumsum(sizes))
-            have = len(self.place)
-            self.place.update((keys[i], have + n) for n, i in enumerate(order))
-        place = np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))[inverse]
-        sizes = self.begin[place + 1] - self.begin[place]
+        near = np.searchsorted(self.hashes, distinct)
+        new = np.ones(len(distinct), bool)
+        inside = near < len(self.hashes)
+        new[inside] = self.hashes[near[inside]] != distinct[inside]
+        if new.any():
+            raw, at = data.tobytes(), first[new]
+            ids, sizes = self._encode([raw[a:b].decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist())])
+            numbers = len(self.begin) - 1 + np.arange(len(at))
+            self.ids = np.append(self.ids, ids)
+            self.begin = np.append(self.begin, self.begin[-1] + np.cumsum(sizes))
+            self.number = np.insert(self.number, near[new], numbers)
+            self.hashes = np.insert(self.hashes, near[new], distinct[new])
+        number = self.number[np.searchsorted(self.hashes, distinct)][inverse]
+        sizes = self.begin[number + 1] - self.begin[number]
         ends = np.cumsum(sizes)
-        at = np.repeat(self.begin[place] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+        at = np.repeat(self.begin[number] - ends + sizes, sizes) + np.arange(ends[-1])
         return self.ids[at], np.append(0, ends)[words.first]
 
 
