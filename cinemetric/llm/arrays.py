@@ -14,9 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Texts are handled in slices of about this many bytes, which bounds the
-#: memory of a task; a longer text is a slice of its own.
-SLICE_BYTES = 2_000_000
+#: Texts are handled in slices of about this many bytes, which keeps their
+#: arrays in the processor's cache; a longer text is a slice of its own.
+SLICE_BYTES = 250_000
+#: For work that has a fixed cost for each slice.
+WIDE_SLICE_BYTES = 2_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

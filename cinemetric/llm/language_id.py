@@ -152,7 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*given.value.languages, "und"], object)
         for batch in batches:
-            for part in arrays.slices(batch, "text"):
+            for part in arrays.slices(batch, "text", arrays.WIDE_SLICE_BYTES):
                 bits = given.value.entropies(*letters(*arrays.utf8(part.column("text"))))
                 known = part.column("spoken").to_numpy(zero_copy_only=False).astype(bool) & (bits.shape[1] > 0)
                 ranked = np.sort(np.column_stack([bits, np.full((len(bits), 2), np.inf)]), axis=1)

@@ -109,7 +109,7 @@ def _pieces(tokenizer: str, size: int, end_id: int):
         if tokenizer not in _tokenizers:
             _tokenizers[tokenizer] = WordTokenizer(tokenizer)
         for batch in batches:
-            for part in arrays.slices(batch, "text"):
+            for part in arrays.slices(batch, "text", arrays.WIDE_SLICE_BYTES):
                 ids, bounds = _tokenizers[tokenizer].encode(part.column("text"))
                 rows, starts, lengths, sums, totals = [], [], [], [], []
                 for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):

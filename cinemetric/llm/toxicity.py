@@ -105,9 +105,9 @@ def train_toxicity(
     label: str = "toxic",
     limit: int = 40_000,
     prior: float = 0.1,
-    errors: float = 3.0,
+    errors: float = 1.0,
     least: float = 1.5,
-    gap: float = 0.25,
+    gap: float = 0.03,
 ) -> ToxicityModel:
     """Fit the model on at most ``limit`` labelled documents.
 
@@ -118,12 +118,15 @@ def train_toxicity(
 
     Without any toxic or any clean example every text gets the same score.
     """
-    sample = sample_of(docs.select(doc_id, text), labels, doc_id, label, limit).where(F.col(text).isNotNull()).select(text, "y")
+    sample = sample_of(docs.select(doc_id, text), labels, doc_id, label, limit).where(F.col(text).isNotNull())
+    # Words learn from three documents of four, the calibration from the fourth.
+    last = F.pmod(F.xxhash64(text), F.lit(4)) == 0
+    rest, sample = sample.where(last).select(text, "y"), sample.where(~last).select(text, "y")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, FEATURES), np.int64)
         for batch in batches:
-            for part in arrays.slices(batch, text):
+            for part in arrays.slices(batch, text, arrays.WIDE_SLICE_BYTES):
                 words, features = _features(part.column(text))
                 pairs = np.unique((words.row * np.int64(FEATURES) + features).ravel())
                 toxic = part.column("y").to_numpy()[pairs // FEATURES] > 0
@@ -163,9 +166,11 @@ def train_toxicity(
                     [part.column("y"), pa.array(top), pa.array(np.diff(words.first))], ["y", "best", "words"]
                 )
 
-    rows = sample.mapInArrow(best, "y double, best double, words long").toArrow()
+    rows = rest.mapInArrow(best, "y double, best double, words long").toArrow()
     y, top, n = (rows.column(c).to_numpy() for c in ("y", "best", "words"))
     quiet = y == 0
+    if not quiet.any():
+        return model
     # Moments of the extreme-value distribution of clean texts.
     spread = max(0.5, float(np.std(top[quiet])))
     model.rate = float(np.pi / np.sqrt(6) / spread)
