@@ -13,10 +13,10 @@ DELIMITER = "::"
 RELEASE_YEAR_PATTERN = r"[(]([^()]+)[)]\z"
 
 # A base-10 integer with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A decimal number with '.' as the separator and no exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _col(c) -> Column:
@@ -30,7 +30,7 @@ def replace_delimiter(line, replacement: str = "\t") -> Column:
 
 def strip_trailing_cr(line) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def split_fixed(line, n: int = 3) -> Column:

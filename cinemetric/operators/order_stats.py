@@ -70,7 +70,6 @@ def order_statistics(
     base = df.select(F.col(group_col).alias("g"), F.col(value_col).alias("v")).where(F.col("v").isNotNull())
     pending = {(g, int(k)): (start.get(g, ""), int(k)) for g, ks in wanted.items() for k in ks}
     result: dict = {}
-    width = None
     while pending:
         pairs = sorted({(g, prefix) for (g, _), (prefix, _) in pending.items()}, key=repr)
         lengths = {g: len(prefix) + digits for g, prefix in pairs}
@@ -83,22 +82,24 @@ def order_statistics(
         )
         buckets: dict = {}
         for r in rows:
-            buckets.setdefault(r["g"], []).append((r["p"], r["n"]))
-            width = r["w"] if width is None else max(width, r["w"])
+            buckets.setdefault(r["g"], []).append((r["p"], r["n"], r["w"]))
         finish, nxt = {}, {}
         for (g, k), (prefix, k_left) in pending.items():
             seen, chosen = 0, None
-            for p, n in sorted(buckets.get(g, [])):
+            for p, n, width in sorted(buckets.get(g, [])):
                 if not p.startswith(prefix):
                     continue
                 if seen + n >= k_left:
-                    chosen = (p, n)
+                    chosen = (p, n, width)
                     break
                 seen += n
             if chosen is None:
                 raise ValueError(f"group {g!r} has fewer than {k} values")
-            p, n = chosen
-            if n <= exact_limit or len(p) >= (width or len(p)):
+            p, n, width = chosen
+            if width <= len(p):
+                # All values of the bucket equal its prefix; there is nothing to rank.
+                result[(g, k)] = p
+            elif n <= exact_limit:
                 finish[(g, k)] = (p, k_left - seen)
             else:
                 nxt[(g, k)] = (p, k_left - seen)

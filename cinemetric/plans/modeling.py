@@ -126,10 +126,18 @@ def best_lambda(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) -> DataFr
 
 
 def best_lambda_value(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) -> float:
+    """The best lambda; where validation rows have an unseen key, the best on all others."""
     row = best_lambda(spark, data_dir, grid).first()
-    if row is None:
-        raise ValueError("no lambda of the grid gives a complete score")
-    return float(row["lam"])
+    if row is not None:
+        return float(row["lam"])
+    split = holdout_split(spark, data_dir)
+
+    def build():
+        scorable = _sweep_rows(spark, data_dir, split.training, split.split_id, split.validation, grid, strict=False)
+        best = scorable.where("rmse is not null").orderBy(F.round("rmse", 9).asc(), F.col("lam").asc()).first()
+        return float(best["lam"] if best else min(grid))
+
+    return workspace.remembered(spark, ("scorable-lambda", split.split_id, tuple(grid)), build)
 
 
 def regularized_model(spark: SparkSession, data_dir: str, lam: float, keys=ALL_KEYS) -> AdditiveModel:

@@ -5,23 +5,23 @@ processed micro-batch by micro-batch with ``foreachBatch``:
 
 1. lines are parsed; bad lines go to ``quarantine/batch=N``;
 2. good lines are reduced to one row per event key (user, film, ts), the
-   earliest archive and line winning, and events already stored by earlier
-   batches are dropped; the rest are appended as ``events/batch=N``;
-3. the running per-film counts and per-week sums are advanced from the
-   previous batch's version to ``film_counts/batch=N`` and
-   ``weekly/batch=N``.
+   earliest archive and line winning, and written to ``events/batch=N``.
+
+A batch reads nothing but its own lines, so its cost does not grow with the
+history.  Readers reduce the stored batches to one row per event key, again
+the earliest archive and line; the order in which archives arrive does not
+matter.  Counts and weekly means are taken from these events.
 
 Every output of batch N is written to its own ``batch=N`` folder in
-overwrite mode and only reads outputs of batches before N, so a batch that
-is replayed after a failure or a restart rewrites exactly what it wrote
-before: no loss and no double counting.  Progress lives in the stream's
-checkpoint folder; a restarted query resumes after the last committed
-batch.  Late lines are never dropped: they are ordinary events.
+overwrite mode, so a batch that is replayed after a failure or a restart
+rewrites exactly what it wrote before: no loss and no double counting.
+Progress lives in the stream's checkpoint folder; a restarted query resumes
+after the last committed batch.  Late lines are never dropped: they are
+ordinary events.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from cinemetric import workspace
 from cinemetric.functions.numeric import is_valid_rating
 from cinemetric.functions.timefn import round_to_week
-from cinemetric.plans.ingest import EVENT_COLUMNS, EVENT_KEY, earliest_delivery, parse_rating_deliveries
-from cinemetric.sources.tables import LINES_SCHEMA
+from cinemetric.plans.ingest import EVENT_COLUMNS, earliest_delivery, parse_rating_deliveries
+from cinemetric.sources.tables import LINES_SCHEMA, path_of
 
 
 @dataclass(frozen=True)
@@ -61,18 +61,12 @@ class FeedStore:
                 out.append(int(n[len("batch=") :]))
         return sorted(out)
 
-    def read(self, spark: SparkSession, name: str, before: int | None = None, schema: str | None = None) -> DataFrame | None:
-        done = [b for b in self.batches(spark, name) if before is None or b < before]
+    def read(self, spark: SparkSession, name: str) -> DataFrame | None:
+        done = self.batches(spark, name)
         if not done:
             return None
         return spark.read.parquet(*[self.part(name, b) for b in done])
 
-    def latest(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame | None:
-        done = [b for b in self.batches(spark, name) if before is None or b < before]
-        if not done:
-            return None
-        return spark.read.parquet(self.part(name, done[-1]))
-
 
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
@@ -80,52 +74,23 @@ def _write(df: DataFrame, path: str) -> None:
 
 def process_batch(store: FeedStore, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of delivered lines; safe to replay with the same id."""
-    spark = batch.sparkSession
     good, bad = parse_rating_deliveries(batch)
     _write(bad, store.part("quarantine", batch_id))
-
-    fresh = earliest_delivery(good).select(*EVENT_COLUMNS)
-    seen = store.read(spark, "events", before=batch_id)
-    if seen is not None:
-        known = seen.select(*EVENT_KEY).join(fresh.select(*EVENT_KEY), EVENT_KEY, "left_semi")
-        fresh = fresh.join(known, EVENT_KEY, "left_anti")
-    _write(fresh, store.part("events", batch_id))
-    new = spark.read.parquet(store.part("events", batch_id))
-
-    counts = new.groupBy("film_id").agg(F.count(F.lit(1)).alias("n_events"), F.max("ts").alias("last_ts"))
-    prev = store.latest(spark, "film_counts", before=batch_id)
-    if prev is not None:
-        counts = (
-            prev.unionByName(counts)
-            .groupBy("film_id")
-            .agg(F.sum("n_events").alias("n_events"), F.max("last_ts").alias("last_ts"))
-        )
-    _write(counts.select("film_id", F.col("n_events").cast("long"), "last_ts"), store.part("film_counts", batch_id))
-
-    valid = new.where(is_valid_rating("rating"))
-    weekly = valid.groupBy(round_to_week("ts").alias("week_ts")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
-    )
-    prevw = store.latest(spark, "weekly", before=batch_id)
-    if prevw is not None:
-        weekly = prevw.unionByName(weekly).groupBy("week_ts").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    _write(weekly.select("week_ts", F.col("n").cast("long"), "total"), store.part("weekly", batch_id))
+    _write(earliest_delivery(good).select(*EVENT_COLUMNS), store.part("events", batch_id))
 
 
 def start_ingest(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     store: FeedStore,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ):
-    """Start the stream over the delivery files in ``source_dir`` matching ``file_glob``."""
+    """Start the stream over ``source``, a folder of delivery files or a pattern of paths."""
     stream = (
         spark.readStream.schema(LINES_SCHEMA)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
+        .parquet(source)
     )
     writer = stream.writeStream.foreachBatch(lambda df, i: process_batch(store, df, i)).option(
         "checkpointLocation", store.checkpoint
@@ -139,21 +104,20 @@ def events(spark: SparkSession, store: FeedStore) -> DataFrame:
     got = store.read(spark, "events")
     if got is None:
         return spark.createDataFrame([], "archive string, line_no bigint, user_id bigint, film_id bigint, rating double, ts bigint")
-    return got.select(*EVENT_COLUMNS)
+    return earliest_delivery(got).select(*EVENT_COLUMNS)
 
 
 def film_counts(spark: SparkSession, store: FeedStore) -> DataFrame:
-    got = store.latest(spark, "film_counts")
-    if got is None:
-        return spark.createDataFrame([], "film_id bigint, n_events bigint, last_ts bigint")
-    return got.select("film_id", "n_events", "last_ts")
+    """Ingested events per film, with the latest event time."""
+    return events(spark, store).groupBy("film_id").agg(F.count(F.lit(1)).alias("n_events"), F.max("ts").alias("last_ts"))
 
 
 def weekly_means(spark: SparkSession, store: FeedStore) -> DataFrame:
-    got = store.latest(spark, "weekly")
-    if got is None:
-        return spark.createDataFrame([], "week_ts bigint, n bigint, mean_rating double")
-    return got.select("week_ts", "n", (F.col("total") / F.col("n")).alias("mean_rating"))
+    """Number and mean of the valid ingested ratings per week."""
+    valid = events(spark, store).where(is_valid_rating("rating"))
+    return valid.groupBy(round_to_week("ts").alias("week_ts")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")
+    )
 
 
 def _feed_of_data_folder(spark: SparkSession, data_dir: str) -> FeedStore:
@@ -161,11 +125,13 @@ def _feed_of_data_folder(spark: SparkSession, data_dir: str) -> FeedStore:
 
     def build():
         store = FeedStore(workspace.table_path(spark, "feed"))
-        q = start_ingest(spark, data_dir.rstrip("/"), store, file_glob="rating_lines.parquet")
+        # As a pattern the path may name a single file as well as a folder of parts.
+        folder, name = path_of(data_dir, "rating_lines").rsplit("/", 1)
+        q = start_ingest(spark, f"{folder}/{{{name}}}", store, max_files_per_trigger=100)
         q.awaitTermination()
         return store
 
-    sig = workspace.input_signature([os.path.join(data_dir, "rating_lines.parquet")])
+    sig = workspace.input_signature([path_of(data_dir, "rating_lines")])
     return workspace.remembered(spark, ("feed", sig), build)
 
 

@@ -14,11 +14,11 @@ an earlier job of the same application wrote instead of recomputing it.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import threading
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _lock = threading.RLock()
@@ -72,22 +72,25 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
 
 
 def input_signature(paths: list[str]) -> str:
-    """Identity of input files: path, size and modification time."""
+    """Identity of input tables: path, size and modification time of every file.
+
+    Files are listed by the file system that Spark reads them from.  Where a
+    path can't be listed the signature is a new one each time, so that no
+    remembered result is taken for it.
+    """
+    spark = SparkSession.active()
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
         try:
-            st = os.stat(p)
-            if os.path.isdir(p):
-                sub = sorted(
-                    (f, os.stat(os.path.join(p, f)).st_size, os.stat(os.path.join(p, f)).st_mtime_ns)
-                    for f in os.listdir(p)
-                )
-                parts.append(f"{p}:{sub}")
-            else:
-                parts.append(f"{p}:{st.st_size}:{st.st_mtime_ns}")
-        except OSError:
-            parts.append(p)
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()
+            files = path.getFileSystem(conf).listFiles(path, True)
+            while files.hasNext():
+                f = files.next()
+                parts.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+        except Py4JJavaError:
+            parts.append(uuid.uuid4().hex)
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()
 
 
 def remembered(spark: SparkSession, key: tuple, build):

@@ -30,7 +30,7 @@ def expected(spark):
 
 
 def run(spark, landing, store):
-    q = feed.start_ingest(spark, landing, store, file_glob="*.parquet", max_files_per_trigger=1)
+    q = feed.start_ingest(spark, landing, store, max_files_per_trigger=1)
     q.awaitTermination()
 
 
@@ -63,3 +63,25 @@ def test_replayed_batch_rewrites_the_same_output(spark, scratch):
             feed.process_batch(store, df, i)
     assert sorted(tuple(r) for r in feed.events(spark, store).collect()) == expected(spark)
     assert {r.film_id: r.n_events for r in feed.film_counts(spark, store).collect()} == {10: 4, 11: 1}
+
+
+def test_earliest_archive_wins_in_any_order(spark, scratch):
+    # Made-up lines: one event, delivered twice with another rating.
+    late = [("feed/2010/05/17/b.zip", 1, "1::10::3.0::1273900000")]
+    early = [("feed/2010/05/16/a.zip", 9, "1::10::4.0::1273900000")]
+    store = feed.FeedStore(os.path.join(scratch, "store"))
+    for i, rows in enumerate((late, early)):
+        feed.process_batch(store, spark.createDataFrame(rows, "archive string, line_no long, line string"), i)
+    assert [(r.archive, r.rating) for r in feed.events(spark, store).collect()] == [("feed/2010/05/16/a.zip", 4.0)]
+    assert [(r.n, r.mean_rating) for r in feed.weekly_means(spark, store).collect()] == [(1, 4.0)]
+
+
+def test_data_folder_with_a_file_or_a_folder_of_parts(spark, scratch):
+    rows = [(a, n + 1, line) for a, ls in DELIVERIES for n, line in enumerate(ls)]
+    lines = spark.createDataFrame(rows, "archive string, line_no long, line string")
+    single, parts = os.path.join(scratch, "single"), os.path.join(scratch, "parts")
+    os.makedirs(single)
+    lines.toPandas().to_parquet(os.path.join(single, "rating_lines.parquet"), index=False)
+    lines.repartition(3).write.parquet(os.path.join(parts, "rating_lines.parquet"))
+    for folder in (single, parts):
+        assert sorted(tuple(r) for r in feed.stream_rating_ingest(spark, folder).collect()) == expected(spark)
