@@ -106,22 +106,30 @@ def upsert_events(stored: DataFrame, events: DataFrame) -> DataFrame:
     """Merge delivered events into stored ratings keyed by (user, film, ts).
 
     Stored rows win (copies collapse); a new key takes its earliest delivered
-    row.  Only the delivered keys are probed against the stored table, which
-    is read once and never shuffled against itself.
+    row.  Both tables are summed by key in one pass.
     """
-    existing = stored.groupBy(*EVENT_KEY).agg(F.first("rating", ignorenulls=False).alias("rating"))
-    fresh = earliest_delivery(events)
-    known = existing.select(*EVENT_KEY).join(fresh.select(*EVENT_KEY), EVENT_KEY, "left_semi")
-    new = fresh.join(known, EVENT_KEY, "left_anti")
-    return existing.withColumn("source", F.lit("existing")).unionByName(
-        new.select(*EVENT_KEY, "rating").withColumn("source", F.lit("delivered"))
+    order = F.struct("delivered", "archive", "line_no", "rating")
+    old = stored.select(
+        *EVENT_KEY, "rating", F.lit(None).cast("string").alias("archive"), F.lit(None).cast("long").alias("line_no"), F.lit(False).alias("delivered")
     )
+    new = events.select(*EVENT_KEY, "rating", "archive", "line_no", F.lit(True).alias("delivered"))
+    first = old.unionByName(new).groupBy(*EVENT_KEY).agg(F.min(order).alias("first"))
+    source = F.when(F.col("first.delivered"), "delivered").otherwise("existing").alias("source")
+    return first.select(*EVENT_KEY, F.col("first.rating").alias("rating"), source)
 
 
-def upsert_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored ratings with the new delivered events merged in; written as the merged table."""
+def upsert_rating_deliveries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stored ratings with the new delivered events merged in.
+
+    With a ``target``, which may be the ratings table itself, the merged
+    ratings are also put in its place; running the merge again then leaves
+    the same rows.
+    """
     merged = upsert_events(tables.ratings(spark, data_dir), ingest_rating_archives(spark, data_dir))
-    return workspace.materialize(merged.select(*EVENT_KEY, "rating", "source"), "merged-ratings")
+    merged = workspace.materialize(merged.select(*EVENT_KEY, "rating", "source"), "merged-ratings")
+    if target:
+        workspace.publish(merged.select(*tables.RATINGS_SCHEMA.names), target)
+    return merged
 
 
 def _catalogue(spark: SparkSession, data_dir: str):
@@ -235,10 +243,17 @@ def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_catalogue_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue after the delivery is merged in, written as the new catalogue."""
+def merge_catalogue_delivery(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The catalogue after the delivery is merged in.
+
+    With a ``target``, which may be the catalogue itself, the merged rows are
+    also put in its place; running the merge again then leaves the same rows.
+    """
     merged = merge_catalogue(tables.films(spark, data_dir), ingest_catalogue_lines(spark, data_dir))
-    return workspace.materialize(merged, "merged-catalogue")
+    merged = workspace.materialize(merged, "merged-catalogue")
+    if target:
+        workspace.publish(merged.select(*tables.FILMS_SCHEMA.names), target)
+    return merged
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:

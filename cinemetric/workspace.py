@@ -48,9 +48,36 @@ def root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(base)
         path = f"{base.rstrip('/')}/cinemetric-{app}-{uuid.uuid4().hex[:8]}"
         _roots[app] = path
+        # The tables serve this application only and go when it ends.
+        folder, files = _hadoop_path(spark, path)
+        files.mkdirs(folder)
+        files.deleteOnExit(folder)
         return path
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as Spark sees them."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def publish(df: DataFrame, target: str) -> None:
+    """Put ``df`` in the place of the table at ``target``.
+
+    The rows are written beside it first and then renamed, so a failed write
+    leaves the old table.  The old version stays beside the new one, with
+    ``.before-`` and an id after its name.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex[:10]
+    target = target.rstrip("/")
+    df.write.parquet(f"{target}.new-{run}")
+    place, files = _hadoop_path(spark, target)
+    if files.exists(place) and not files.rename(place, _hadoop_path(spark, f"{target}.before-{run}")[0]):
+        raise OSError(f"{target} can't be renamed")
+    if not files.rename(_hadoop_path(spark, f"{target}.new-{run}")[0], place):
+        raise OSError(f"{target}.new-{run} can't be renamed")
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """A fresh location for a named intermediate table."""
     return f"{root(spark)}/{name}-{uuid.uuid4().hex[:10]}"
@@ -79,12 +106,11 @@ def input_signature(paths: list[str]) -> str:
     remembered result is taken for it.
     """
     spark = SparkSession.active()
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
         try:
-            files = path.getFileSystem(conf).listFiles(path, True)
+            path, system = _hadoop_path(spark, p)
+            files = system.listFiles(path, True)
             while files.hasNext():
                 f = files.next()
                 parts.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")

@@ -46,3 +46,16 @@ def test_frequent_value_needs_no_ranking(spark):
 def test_only_one_trailing_carriage_return_is_dropped(spark):
     rows = spark.createDataFrame([("a\r",), ("a\r\r",), ("a\r\n",)], "line string")
     assert [r[0] for r in rows.select(strip_trailing_cr("line")).collect()] == ["a", "a\r", "a\r\n"]
+
+
+def test_merges_in_place_can_run_again(spark, sf001, scratch):
+    for name in ("ratings", "films", "rating_lines", "film_lines"):
+        tables.read_table(spark, sf001, name).write.parquet(tables.path_of(scratch, name))
+    for merge, name in ((ingest.upsert_rating_deliveries, "ratings"), (ingest.merge_catalogue_delivery, "films")):
+        before = tables.read_table(spark, scratch, name).count()
+        counts = []
+        for _ in range(2):
+            merge(spark, scratch, target=tables.path_of(scratch, name))
+            rows = tables.read_table(spark, scratch, name)
+            counts.append((rows.count(), rows.agg(F.sum(F.xxhash64(*rows.columns) % 1_000_003)).first()[0]))
+        assert counts[0] == counts[1] and counts[0][0] > before
