@@ -31,9 +31,9 @@ from cinemetric.llm import arrays
 from cinemetric.llm.anchors import covered, pieces, row_type, rows_from, segments, with_spans
 from cinemetric.llm.staging import Scratch
 
-#: Distinct segments that one automaton serves, and the most with one anchor.
-SHARD_SEGMENTS = 4_000
-ANCHOR_SEGMENTS = 500
+#: Distinct segments that one automaton serves on average, and the most with one anchor.
+SHARD_SEGMENTS = 2_000
+ANCHOR_SEGMENTS = 4_000
 
 _SEEN = "key long, content long, seen array<struct<from:long,to:long>>"
 
@@ -154,6 +154,7 @@ def _match_windows(parts: DataFrame, length: int, scratch: Scratch) -> DataFrame
     """What :func:`_match_shard` finds, by the least document of every window."""
     schema = "window long, key long, content long, id long, from long, to long"
     windows = parts.select("key", "content", "id", "piece").mapInArrow(_single_windows(length), schema)
+    windows = scratch.write(windows, "single-windows")
     least = scratch.write(
         windows.groupBy("window").agg(F.min("id").alias("least"), F.max("id").alias("last")).where("least < last").drop("last"),
         "window-documents",

@@ -46,7 +46,7 @@ def docs(spark):
 def test_repeated_passages(docs, monkeypatch):
     from cinemetric.llm import substring_dedup
 
-    for most in (500, 2):  # the second sends most anchors down the way for very common ones
+    for most in (4_000, 2):  # the second sends most anchors down the way for very common ones
         monkeypatch.setattr(substring_dedup, "ANCHOR_SEGMENTS", most)
         first, expected = {}, {}
         for i, t in enumerate(texts()):
