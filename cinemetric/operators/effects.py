@@ -123,12 +123,14 @@ def accumulate(df: DataFrame, model: AdditiveModel, start: str, op: str, prefix:
     so a shuffle join on a large key (users) moves narrow rows; it widens to
     one column per slot at the first grid effect.  After each lookup join
     the running values are projected at once.  Expressions are built as SQL
-    text so that a wide grid costs one call per projection.
+    text so that a wide grid costs one call per projection.  A list as
+    ``start`` gives every slot its own.
     """
     S = model.slots
     keep = [_q(c) for c in df.columns]
-    width = 1
-    out = df.selectExpr(*keep, f"{start} AS {prefix}0")
+    starts = [start] if isinstance(start, str) else list(start)
+    width = len(starts)
+    out = df.selectExpr(*keep, *[f"{x} AS {prefix}{s}" for s, x in enumerate(starts)])
     for i, e in enumerate(model.effects):
         tag = f"_e{i}"
         out = _join_effect(out, e, tag)
@@ -164,6 +166,37 @@ def _lams(lam, grid, slots):
     return [float(lam)] * slots
 
 
+@dataclass(frozen=True)
+class Remainder:
+    """Training rows after a model's first ``depth`` effects, written once.
+
+    ``table`` has the keys still to be fitted and ``_rest``, what these
+    effects leave of the label.  An effect kept as ``sums`` comes last and
+    stays as ``_n`` and ``_sum``, so rows are narrow however many slots it has.
+    ``starts`` gives the residual per slot as SQL.
+    """
+
+    table: DataFrame
+    depth: int
+    starts: tuple
+
+
+def write_remainder(train: DataFrame, parent: AdditiveModel, keys, label: str = "rating", by: tuple = ()) -> Remainder:
+    last = parent.effects[-1]
+    wide = last.sums is not None and last.slots > 1
+    first = AdditiveModel(parent.mu, parent.effects[: -1 if wide else None])
+    cols = [*by, *sorted({*keys, *(e.key for e in parent.effects)} - set(by))]
+    rest = residuals(train.select(label, *_mu_cols(parent.mu), *cols), first, label)
+    kept = [*(_q(c) for c in (*by, *keys)), "_r0 AS _rest"]
+    starts = ("_rest",)
+    if wide:
+        narrow = last.sums.select(*by, F.col(last.key), F.col("n").alias("b0"), F.col("_s0").alias("b1"))
+        rest = _join_effect(rest, Effect(last.eid, last.key, narrow, 2, by=by), "_u")
+        kept += ["_u_0 AS _n", "_u_1 AS _sum"]
+        starts = tuple(f"_rest - _sum / (_n + CAST({float(lam)!r} AS DOUBLE))" for lam in last.lams)
+    return Remainder(workspace.materialize(rest.selectExpr(*kept), "remainder"), len(parent.effects), starts)
+
+
 def fit_children(
     train: DataFrame,
     parent: AdditiveModel,
@@ -172,19 +205,25 @@ def fit_children(
     label: str = "rating",
     name: str = "effect",
     by: tuple = (),
+    remainder: Remainder | None = None,
 ) -> list[Effect]:
     """Fit sibling effects on the residual of ``parent`` in one pass.
 
     ``children`` lists ``(key, lam)`` with ``lam`` a number or ``GRID``.  One
     key is a plain grouped aggregate; several share one grouping-sets
     aggregate, so the residual is computed and shuffled once for all.
-    Effects are keyed by the grouping columns ``by`` and their key.
+    Effects are keyed by the grouping columns ``by`` and their key.  A
+    ``remainder`` stands for the training rows and the effects it has behind it.
     """
     by = tuple(by)
     keys = [k for k, _ in children]
     R = residual_slots(parent)
-    cols = list(by) + sorted((set(keys) | {e.key for e in parent.effects}) - set(by))
-    res = residuals(train.select(label, *_mu_cols(parent.mu), *cols), parent, label)
+    if remainder is None:
+        cols = list(by) + sorted((set(keys) | {e.key for e in parent.effects}) - set(by))
+        res = residuals(train.select(label, *_mu_cols(parent.mu), *cols), parent, label)
+    else:
+        later = AdditiveModel(parent.mu, parent.effects[remainder.depth :], parent.grid)
+        res = accumulate(remainder.table, later, remainder.starts, "-", "_r")
     sums = [F.expr(f"sum(_r{s}) AS _s{s}") for s in range(R)]
     count = F.expr("count(1) AS n")
     out_slots = [parent.slots if (R > 1 or lam == GRID) else 1 for _, lam in children]
@@ -229,10 +268,14 @@ class Fitter:
     prefix once.
     """
 
-    def __init__(self, train: DataFrame, train_id: str, label: str = "rating", grid=(0.0,), mu=None, by=()):
+    def __init__(self, train: DataFrame, train_id: str, label: str = "rating", grid=(0.0,), mu=None, by=(), few=()):
         """``mu`` may name a column of ``train`` holding each row's mean; by
         default it is the mean of ``label`` over ``train``.  ``by`` names
-        grouping columns that key every effect, one model per group."""
+        grouping columns that key every effect, one model per group.
+        ``few`` names keys with few values however many rows there are: once
+        only such keys remain to be fitted, the residuals of the others are
+        written, so the lookups that shuffle all rows happen once."""
+        self.few = tuple(few)
         self.train = train
         self.train_id = train_id
         self.label = label
@@ -299,9 +342,22 @@ class Fitter:
                 parent = AdditiveModel(
                     self.mu, tuple(self._effects[parent_chain[:i]] for i in range(1, len(parent_chain) + 1)), self.grid
                 )
-                for e in fit_children(self.train, parent, steps, parent_chain, self.label, by=self.by):
+                remainder = self._remainder(parent, parent_chain, [k for k, _ in steps])
+                for e in fit_children(self.train, parent, steps, parent_chain, self.label, by=self.by, remainder=remainder):
                     self._store(e)
 
+    def _remainder(self, parent: AdditiveModel, chain: tuple, keys: list[str]) -> Remainder | None:
+        """Written residuals to fit ``keys`` on, if they and the last steps of ``chain`` have few values."""
+        depth = max((i + 1 for i, (k, _) in enumerate(chain) if k not in self.few), default=0)
+        if not depth or not set(keys) <= set(self.few) or any(e.slots > 1 for e in parent.effects[: depth - 1]):
+            return None
+        first = AdditiveModel(parent.mu, parent.effects[:depth], parent.grid)
+        return workspace.remembered(
+            self.train.sparkSession,
+            ("remainder", self.few) + self._memo_key(chain[:depth]),
+            lambda: write_remainder(self.train, first, self.few, self.label, self.by),
+        )
+
 
 def _width_rank(e: Effect) -> int:
     if e.slots == 1:

@@ -171,23 +171,15 @@ def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct raters per film from a HyperLogLog++ sketch, exact for small films.
+def approx_distinct_raters(spark: SparkSession, data_dir: str, precision: int = 13) -> DataFrame:
+    """Distinct raters per film from a theta sketch of ``2 ** precision`` hashes.
 
-    Films whose estimate is below ``exact_below`` are recounted exactly from
-    their own rows only, so small counts carry no estimation error while
-    large films never need an exact distinct.
+    A sketch that is not yet full is exact; beyond, the standard error is
+    about ``2 ** (-precision / 2)``, or 1.1 %.
     """
-    r = _ratings(spark, data_dir).select("film_id", "user_id")
-    est = r.groupBy("film_id").agg(F.approx_count_distinct("user_id", rsd).alias("approx"))
-    small = est.where(F.col("approx") < F.lit(exact_below)).select("film_id")
-    exact = (
-        r.join(small, "film_id", "left_semi")
-        .groupBy("film_id")
-        .agg(aggregates.distinct_count("user_id").alias("exact"))
-    )
-    return est.join(exact, "film_id", "left").select(
-        "film_id", F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("n_users_approx")
+    sketch = F.theta_sketch_agg("user_id", precision)
+    return _ratings(spark, data_dir).groupBy("film_id").agg(
+        F.theta_sketch_estimate(sketch).cast("long").alias("n_users_approx")
     )
 
 

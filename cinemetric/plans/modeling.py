@@ -34,6 +34,8 @@ from cinemetric.plans.prepare import SPLIT_CTES, TRAIN_CTES, holdout_split
 
 FILM, USER, GENRES, YEAR, WEEK = "film_id", "user_id", "genres", "release_year", "week_ts"
 ALL_KEYS = (FILM, USER, GENRES, YEAR, WEEK)
+#: Keys whose values follow the catalogue and the calendar, not the number of ratings.
+FEW = (GENRES, YEAR, WEEK)
 LETTER = {"i": FILM, "u": USER, "g": GENRES, "y": YEAR, "d": WEEK}
 BOUNDS = (0.0, 5.0)
 
@@ -80,7 +82,7 @@ def chain(keys, lam=0.0, first_lam=0.0) -> tuple:
 
 def fitter(spark: SparkSession, data_dir: str, grid=(0.0,)) -> Fitter:
     split = holdout_split(spark, data_dir)
-    return Fitter(split.training, split.split_id, "rating", grid)
+    return Fitter(split.training, split.split_id, "rating", grid, few=FEW)
 
 
 def _chunks(grid, size=MAX_SLOTS_PER_PASS):
@@ -91,7 +93,7 @@ def _chunks(grid, size=MAX_SLOTS_PER_PASS):
 def _sweep_rows(spark, data_dir, train, train_id, scoring, grid, strict=True) -> DataFrame:
     parts = []
     for chunk in _chunks(grid):
-        fit = Fitter(train, train_id, "rating", chunk)
+        fit = Fitter(train, train_id, "rating", chunk, few=FEW)
         model = fit.model_of(chain(ALL_KEYS, GRID))
         rows = sum_errors(scoring, {"regularized": model}, clamp={"regularized": BOUNDS})
         lam = F.element_at(F.array(*[F.lit(x) for x in chunk]), F.col("slot") + 1)
@@ -150,7 +152,7 @@ def regularized_model(spark: SparkSession, data_dir: str, lam: float, keys=ALL_K
     for chunk in _chunks(DEFAULT_GRID):
         if lam in chunk and list(keys) == list(ALL_KEYS[: len(keys)]):
             split = holdout_split(spark, data_dir)
-            grid_fit = Fitter(split.training, split.split_id, "rating", chunk)
+            grid_fit = Fitter(split.training, split.split_id, "rating", chunk, few=FEW)
             full = grid_fit.model_of(chain(ALL_KEYS, GRID)).at_slot(chunk.index(lam))
             return AdditiveModel(full.mu, full.effects[: len(keys)], full.grid)
     return fitter(spark, data_dir).model_of(chain(keys, lam))
@@ -268,7 +270,7 @@ def sequential_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regularized_effects(spark: SparkSession, data_dir: str, lam: float = 4.8) -> DataFrame:
     """The five effects in order, all but the film effect shrunk by ``lam``."""
-    return _listing(regularized_model(spark, data_dir, lam))
+    return _listing(fitter(spark, data_dir).model_of(chain(ALL_KEYS, float(lam))))
 
 
 def group_effect(spark: SparkSession, data_dir: str, key: str = FILM) -> DataFrame:
@@ -333,6 +335,29 @@ def user_year_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.groupBy(USER, year).agg(F.count(F.lit(1)).alias("n"), F.avg("_r0").alias("mean_residual"))
 
 
+def user_drift_model(spark: SparkSession, data_dir: str, lam: float = 4.8) -> DataFrame:
+    """What an effect per user and rating year, shrunk by ``lam``, adds to the five effects.
+
+    Both errors are taken over the validation rows whose five keys all occur
+    in training; a user and year without training rows add nothing.
+    """
+    fit = fitter(spark, data_dir)
+    model = fit.model_of(chain(ALL_KEYS))
+    year = F.year(epoch_to_timestamp("ts")).alias("rating_year")
+    left = residuals(fit.train.select("rating", "ts", *ALL_KEYS), model)
+    drift = left.groupBy(USER, year).agg((F.sum("_r0") / (F.count(F.lit(1)) + F.lit(float(lam)))).alias("drift"))
+    base = predictions(_validation_keys(spark, data_dir), model).select(USER, year, "rating", "pred0")
+    scored = F.col("pred0").isNotNull()
+    error = F.col("pred0") - F.col("rating")
+    return base.join(drift, [USER, "rating_year"], "left").agg(
+        F.count(F.when(scored, 1)).alias("n_scored"),
+        F.count(F.when(~scored, 1)).alias("n_unseen"),
+        F.count(F.when(scored, F.col("drift"))).alias("n_with_drift"),
+        F.sqrt(F.avg(F.pow(error, 2))).alias("rmse_base"),
+        F.sqrt(F.avg(F.pow(error + F.coalesce("drift", F.lit(0.0)), 2))).alias("rmse_drift"),
+    )
+
+
 def forward_selection(spark: SparkSession, data_dir: str, candidates=ALL_KEYS) -> DataFrame:
     """Greedy effect choice: each round adds the unused key whose sequential model scores best.
 
@@ -376,6 +401,9 @@ def _fold_of(cols=("user_id", "film_id", "ts"), folds=5):
 def cross_validated_lambda(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID, folds: int = 5) -> DataFrame:
     """Choose lambda by k-fold cross-validation on training only.
 
+    The model with the chosen lambda is then scored once on the validation
+    rows; :func:`cross_validated_score` returns that score.
+
     The model of fold f is fitted on the training rows outside fold f and
     scores fold f (clamped; rows with unseen keys are skipped); cv_rmse is
     the mean of the fold scores.  All fold models are fitted together: every
@@ -405,7 +433,7 @@ def cross_validated_lambda(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID
         )
         parts = []
         for chunk in _chunks(grid):
-            fit = Fitter(fit_rows, f"{split.split_id}:cv{folds}", "rating", chunk, mu="_mu", by=("_model",))
+            fit = Fitter(fit_rows, f"{split.split_id}:cv{folds}", "rating", chunk, mu="_mu", by=("_model",), few=FEW)
             model = fit.model_of(chain(ALL_KEYS, GRID))
             rows = sum_errors(score_rows, {"regularized": model}, clamp={"regularized": BOUNDS}, by=["_model"])
             lam = F.element_at(F.array(*[F.lit(x) for x in chunk]), F.col("slot") + 1)
@@ -418,7 +446,26 @@ def cross_validated_lambda(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID
         out = cv.withColumn("chosen", F.row_number().over(w) == 1).select("lam", "cv_rmse", "chosen")
         return workspace.materialize(out, "cv-lambda")
 
-    return workspace.remembered(spark, ("cv", holdout_split(spark, data_dir).split_id, grid, folds), build)
+    chosen = workspace.remembered(spark, ("cv", holdout_split(spark, data_dir).split_id, grid, folds), build)
+    _score_chosen(spark, data_dir, chosen, grid, folds)
+    return chosen
+
+
+def _score_chosen(spark, data_dir, chosen: DataFrame, grid: tuple, folds: int) -> DataFrame:
+    def build():
+        split = holdout_split(spark, data_dir)
+        lam = float(chosen.where("chosen").first()["lam"])
+        model = fitter(spark, data_dir).model_of(chain(ALL_KEYS, lam))
+        rows = sum_errors(split.validation, {"tuned": model}, clamp={"tuned": BOUNDS})
+        return workspace.materialize(rows.select(F.lit(lam).alias("lam"), rmse_column().alias("rmse"), "n"), "cv-score")
+
+    return workspace.remembered(spark, ("cv-score", holdout_split(spark, data_dir).split_id, grid, folds), build)
+
+
+def cross_validated_score(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID, folds: int = 5) -> DataFrame:
+    """Validation RMSE of the model whose lambda cross-validation chose; null if a row has an unseen key."""
+    grid = tuple(float(g) for g in grid)
+    return _score_chosen(spark, data_dir, cross_validated_lambda(spark, data_dir, grid, folds), grid, folds)
 
 
 def archive_to_final_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -653,3 +700,21 @@ USER_YEAR_DRIFT_SQL = _with(_effect_ctes(["iugyd"])) + (
     )
     + " GROUP BY 1, 2"
 )
+
+_FIVE_EFFECTS = "mu.mu + e_i.b + e_iu.b + e_iug.b + e_iugy.b + e_iugyd.b"
+_FIVE_LOOKUPS = "".join(
+    f" LEFT JOIN e_{n} ON t.{_SQL_KEY[n[-1]]} IS NOT DISTINCT FROM e_{n}.k" for n in ("i", "iu", "iug", "iugy", "iugyd")
+)
+_RATED = "SELECT t.user_id, year(epoch_ms(t.ts * 1000)) AS y, t.rating"
+USER_DRIFT_MODEL_SQL = _with(
+    _effect_ctes(["iugyd"])
+    + [
+        f"left_over AS ({_RATED} - ({_FIVE_EFFECTS}) AS r FROM tr AS t CROSS JOIN mu{_FIVE_LOOKUPS})",
+        "drift AS (SELECT user_id, y, sum(r) / (count(*) + 4.8) AS b FROM left_over GROUP BY user_id, y)",
+        f"base AS ({_RATED}, {_FIVE_EFFECTS} AS p FROM va AS t CROSS JOIN mu{_FIVE_LOOKUPS})",
+    ]
+) + (
+    "SELECT count(p) AS n_scored, count(*) - count(p) AS n_unseen, count(p + b) AS n_with_drift, "
+    "sqrt(avg(power(p - rating, 2))) AS rmse_base, sqrt(avg(power(p + coalesce(b, 0) - rating, 2))) AS rmse_drift "
+    "FROM base LEFT JOIN drift USING (user_id, y)"
+)

@@ -68,6 +68,15 @@ def test_grid_slots_equal_separate_fits(spark, data):
         assert got[("g", s)] == pytest.approx(one[("m", 0)], abs=1e-12)
 
 
+def test_written_remainder_changes_no_effect(spark, data):
+    train = data[0].selectExpr("*", "nullif(film_id % 20, 0) AS genres")
+    steps = (("film_id", 0.0), ("user_id", GRID), ("genres", GRID))
+    for grid, steps in (((0.0, 1.0, 2.0), steps), ((0.0,), tuple((k, 0.5) for k, _ in steps))):
+        plain, few = (Fitter(train, f"few-{x}", "rating", grid, few=x).model_of(steps).effects[2].table for x in ((), ("genres",)))
+        a, b = (sorted(map(tuple, t.collect()), key=repr) for t in (plain, few))
+        assert len(a) == 2 and all(x == pytest.approx(y, abs=1e-12) for x, y in zip(a, b))
+
+
 def test_unseen_key_gives_null_prediction_and_score(spark, data):
     train, _ = data
     fit = Fitter(train, "hand", "rating")

@@ -42,7 +42,7 @@ def test_approx_quantiles_rank_error(spark, sf001):
         for p, v in zip((0.1, 0.5, 0.9), got[f]):
             want = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
-            assert ranks and min(abs(r - want) for r in ranks) <= max(1, 0.01 * n), (f, p)
+            assert ranks and min(abs(r - want) for r in ranks) <= 0.01 * n, (f, p)
 
 
 def test_cross_validation_equals_separate_fold_fits(spark, sf0001):
@@ -60,6 +60,16 @@ def test_cross_validation_equals_separate_fold_fits(spark, sf0001):
         assert got[lam] == pytest.approx(sum(scores) / len(scores), abs=1e-12)
 
 
+def test_lambda_of_cross_validation_is_scored_once(spark, sf0001):
+    grid = (4.0, 5.0)
+    lam = modeling.cross_validated_lambda(spark, sf0001, grid=grid).where("chosen").first().lam
+    got = modeling.cross_validated_score(spark, sf0001, grid=grid).collect()
+    split = holdout_split(spark, sf0001)
+    m = Fitter(split.training, "check-score", "rating").model_of(chain(ALL_KEYS, lam))
+    want = sum_errors(split.validation, {"m": m}, clamp={"m": BOUNDS}).select(rmse_column(), "n").first()
+    assert [(r.lam, r.n) for r in got] == [(lam, want[1])] and got[0].rmse == pytest.approx(want[0], abs=1e-12)
+
+
 def test_forward_selection_equals_trying_every_key(spark, sf0001):
     split = holdout_split(spark, sf0001)
     fit = Fitter(split.training, split.split_id, "rating")
