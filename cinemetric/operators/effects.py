@@ -156,6 +156,19 @@ def predictions(df: DataFrame, model: AdditiveModel, prefix: str = "pred") -> Da
     return accumulate(df, model, _mu_sql(model.mu), "+", prefix)
 
 
+def predictions_of_any(df: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Column ``pred`` = mu + effects, where an unseen key adds 0.
+
+    The struct ``known`` tells for each key whether the model has seen its value.
+    """
+    out = df
+    for i, e in enumerate(model.effects):
+        out = _join_effect(out, e, f"_e{i}")
+    pred = " + ".join([_mu_sql(model.mu), *[f"coalesce(_e{i}_0, 0D)" for i in range(len(model.effects))]])
+    known = ", ".join(f"'{e.key}', _e{i}_0 IS NOT NULL" for i, e in enumerate(model.effects))
+    return out.selectExpr(*[_q(c) for c in df.columns], f"{pred} AS pred", f"named_struct({known}) AS known")
+
+
 def residual_slots(model: AdditiveModel) -> int:
     return model.slots if any(e.slots > 1 for e in model.effects) else 1
 
