@@ -1,14 +1,16 @@
 """Benchmark questions in a corpus, also with other names and numbers.
 
 Texts are turned into templates: numbers, names (capitalised words) and units
-after numbers become typed placeholders.  Windows of template words are
-matched by hash, so a question whose names or figures were exchanged still
-matches.  The words behind the placeholders then have to be consistent: one
-name or number of the question may stand for only one of the document's.
+after numbers become typed placeholders, a name of several words a single one.
+Windows of the template are matched by hash, so a question whose names or
+figures were exchanged still matches.  The words behind the placeholders then
+have to be consistent: one name or number of the question may stand for only
+one of the document's.  Words may be put in or left out between the windows.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,9 @@ UNITS = (
 #: Benchmark windows whose hashes are sent to every task at a time (32 MB).
 BLOCK_WINDOWS = 4_000_000
 
+#: Forms in which windows are matched: names as one placeholder each, or one for each of their words.
+_NAMES, _NAME_WORDS = 0, -1
+
 _NUMBER, _NAME, _UNIT = (arrays.mix(np.array([i], np.uint64))[0] for i in (101, 102, 103))
 
 
@@ -37,62 +42,147 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(arrays.Words(data, offsets).hashes())
 
 
-def template(texts: pa.Array) -> tuple[arrays.Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a column, their template symbols, which are slots, and hashes of the words themselves."""
-    data, offsets = arrays.utf8(texts)
-    folded = arrays.folded(data)
-    digit = (data >= 0x30) & (data <= 0x39)
-    # Points and commas inside a number belong to it.
-    inside = np.zeros(len(data), bool)
-    inside[1:-1] = ((data[1:-1] == 0x2E) | (data[1:-1] == 0x2C)) & digit[:-2] & digit[2:]
-    folded[inside] = data[inside]
-    words = arrays.Words(folded, offsets)
-    hashes = words.hashes()
-    number = digit[words.start]
-    second = np.minimum(words.start + 1, max(0, len(data) - 1))
-    name = (data[words.start] != folded[words.start]) | ((data[words.start] == 0xC3) & (data[second] != folded[second]))
-    after = np.zeros(len(number), bool)
-    after[1:] = number[:-1] & (words.row[1:] == words.row[:-1])
-    unit = after & ~number & np.isin(hashes, _unit_hashes())
-    symbols = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, hashes)))
-    return words, symbols, number | name | unit, hashes
-
-
-_WINDOWS = "id long, place int, window long, slots array<long>"
+class Template:
+    """Words of a column with placeholders for numbers, names and units."""
+
+    def __init__(self, texts: pa.Array):
+        data, offsets = arrays.utf8(texts)
+        folded = arrays.folded(data)
+        digit = (data >= 0x30) & (data <= 0x39)
+        # Points and commas inside a number belong to it.
+        inside = np.zeros(len(data), bool)
+        inside[1:-1] = ((data[1:-1] == 0x2E) | (data[1:-1] == 0x2C)) & digit[:-2] & digit[2:]
+        folded[inside] = data[inside]
+        self.words = words = arrays.Words(folded, offsets)
+        self.hashes = words.hashes()
+        number = digit[words.start]
+        second = np.minimum(words.start + 1, max(0, len(data) - 1))
+        name = (data[words.start] != folded[words.start]) | ((data[words.start] == 0xC3) & (data[second] != folded[second]))
+        same_row = words.row[1:] == words.row[:-1]
+        after = np.zeros(len(number), bool)
+        after[1:] = number[:-1] & same_row
+        unit = after & ~number & np.isin(self.hashes, _unit_hashes())
+        name &= ~number & ~unit
+        self.symbols = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, self.hashes)))
+        self.slot = number | name | unit
+        begins = np.ones(len(number), bool)
+        begins[1:] = ~(name[1:] & name[:-1] & same_row)
+        #: First word of each symbol once the words of a name are one.
+        self.merged = np.flatnonzero(begins)
+
+    def form(self, form: int) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols of a form and the first word of each."""
+        if form == _NAMES:
+            return self.symbols[self.merged], self.merged
+        return self.symbols, np.arange(len(self.symbols))
+
+
+_WINDOWS = "id long, form int, place int, size int, total int, window long, slots array<long>, spots array<int>"
 
 
 def _windows(length: int, listed=None):
-    """Template windows of texts with the words in their slots; only listed ones if a sorted list is given."""
+    """Windows of texts with the words in their slots; only listed ones if sorted lists by form are given.
+
+    ``place`` and ``size`` count words, as do ``spots``, the places of the
+    slots; ``total`` is how many windows of plain words the text has.  A name
+    is known by its last word, as its first may only open a sentence.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch, "text"):
-                words, symbols, slot, hashes = template(part.column("text"))
-                windows = arrays.SpanHash(symbols).every(length)
-                inside = arrays.valid_starts(words.first, length, len(symbols))
-                if listed is not None:
-                    known = listed.value
-                    near = np.minimum(np.searchsorted(known, windows), len(known) - 1)
-                    inside &= known[near] == windows
-                at = np.flatnonzero(inside)
-                span = at[:, None] + np.arange(length)
-                values = np.where(slot[span], hashes[span], np.uint64(0)).view(np.int64)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.arange(0, values.size + 1, length), pa.int32()), pa.array(values.ravel())
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("id").take(pa.array(words.row[at])),
-                        pa.array((at - words.first[words.row[at]]).astype(np.int32)),
-                        pa.array(windows[at].view(np.int64)),
-                        lists,
-                    ],
-                    ["id", "place", "window", "slots"],
-                )
+                made = Template(part.column("text"))
+                words = made.words
+                n_words = np.diff(words.first)
+                for form in (_NAMES, _NAME_WORDS) if listed is None else listed.value:
+                    symbols, begin = made.form(form)
+                    first = np.searchsorted(begin, words.first)
+                    windows = arrays.SpanHash(symbols).every(length)
+                    inside = arrays.valid_starts(first, length, len(symbols))
+                    if listed is not None:
+                        known = listed.value[form]
+                        near = np.minimum(np.searchsorted(known, windows), len(known) - 1)
+                        inside &= known[near] == windows
+                    elif form == _NAME_WORDS:
+                        # Only for texts that are too short once names are one placeholder.
+                        few = np.diff(np.searchsorted(made.merged, words.first)) < length
+                        inside &= few[words.row[: len(inside)]]
+                    at = np.flatnonzero(inside)
+                    row = words.row[begin[at]]
+                    ends = np.append(begin[1:], len(words.row))
+                    last = ends[at[:, None] + np.arange(length)] - 1
+                    slot = made.slot[last]
+                    bounds = pa.array(np.concatenate([[0], np.cumsum(slot.sum(axis=1))]), pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            part.column("id").take(pa.array(row)),
+                            pa.array(np.full(len(at), form, np.int32)),
+                            pa.array((begin[at] - words.first[row]).astype(np.int32)),
+                            pa.array((last[:, -1] + 1 - begin[at]).astype(np.int32)),
+                            pa.array(np.maximum(1, n_words[row] - length + 1).astype(np.int32)),
+                            pa.array(windows[at].view(np.int64)),
+                            pa.ListArray.from_arrays(bounds, pa.array(made.hashes[last[slot]].view(np.int64))),
+                            pa.ListArray.from_arrays(bounds, pa.array((last - words.first[row][:, None])[slot].astype(np.int32))),
+                        ],
+                        ["id", "form", "place", "size", "total", "window", "slots", "spots"],
+                    )
 
     return cut
 
 
+def _count(hits: list[dict], shift: int, length: int) -> tuple[int, bool]:
+    """Windows of an item that hits around a shift find, and whether they are verbatim."""
+    nearest: dict[int, dict] = {}
+    for hit in sorted(hits, key=lambda h: abs(h["at"] - h["place"] - shift)):
+        for place in range(hit["place"], hit["place"] + hit["size"] - length + 1):
+            nearest.setdefault(place, hit)
+    stands_for: dict[int, int] = {}
+    for hit in nearest.values():
+        for ours, theirs in zip(hit["ours"], hit["theirs"]):
+            if stands_for.setdefault(ours, theirs) != theirs:
+                return 0, False
+    return len(nearest), all(ours == theirs for ours, theirs in stands_for.items())
+
+
+def _best_alignment(hits: list[dict], total: int, length: int) -> tuple[int, bool]:
+    """Most windows found in one place of a document.
+
+    Words put in or left out move the windows behind them, so windows count
+    together if their shifts differ by no more than the item's length.  Nearer
+    ones are also tried alone, as another version of the item may follow.
+    """
+    hits = sorted(hits, key=lambda h: h["at"] - h["place"])
+    shifts = [h["at"] - h["place"] for h in hits]
+    best = (0, False)
+    for shift in sorted(set(shifts)):
+        for reach in (length, total + length - 1):
+            near = hits[bisect_left(shifts, shift - reach) : bisect_right(shifts, shift + reach)]
+            best = max(best, _count(near, shift, length))
+            if best == (total, True):
+                return best
+    return best
+
+
+def _align(length: int):
+    """Best alignment of each pair of a document and an item."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = batch.column("total").to_pylist()
+            best = [_best_alignment(h.as_py(), n, length) for h, n in zip(batch.column("hits"), totals)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    batch.column("item_id"),
+                    pa.array([n / total for (n, _), total in zip(best, totals)], pa.float64()),
+                    pa.array([verbatim for _, verbatim in best], pa.bool_()),
+                ],
+                ["doc_id", "item_id", "share", "verbatim"],
+            )
+
+    return align
+
+
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -106,8 +196,8 @@ def benchmark_matches(
     """Pairs of documents and benchmark items whose template they hold.
 
     An item counts as found where at least ``share`` of its windows of
-    ``length`` template words stand in the document in one alignment, with
-    consistent slots.  Returns ``doc_id``, ``item_id``, ``share`` and
+    ``length`` words stand in one place of the document, with consistent
+    slots.  Returns ``doc_id``, ``item_id``, ``share`` and
     ``verbatim`` (no slot was changed), one row per pair.  Null texts and
     items shorter than ``length`` words match nothing; rows without an id are
     left out.  Without matches, or with an empty table, the result is empty.
@@ -123,29 +213,29 @@ def benchmark_matches(
     found = None
     blocks = max(1, -(-asked.count() // BLOCK_WINDOWS))
     for i in range(blocks):
-        block = asked.where(F.pmod("window", F.lit(blocks)) == i).select("window").distinct().toArrow()
-        hashes = np.sort(block.column("window").to_numpy().astype(np.int64).view(np.uint64))
-        if len(hashes):
-            hits = texts.mapInArrow(_windows(length, spark.sparkContext.broadcast(hashes)), _WINDOWS)
+        block = asked.where(F.pmod("window", F.lit(blocks)) == i).select("form", "window").distinct().toArrow()
+        forms, hashes = (block.column(c).to_numpy() for c in ("form", "window"))
+        listed = {int(f): np.sort(hashes[forms == f].view(np.uint64)) for f in np.unique(forms)}
+        if listed:
+            hits = texts.mapInArrow(_windows(length, spark.sparkContext.broadcast(listed)), _WINDOWS)
             found = hits if found is None else found.union(hits)
     if found is None:
         return spark.createDataFrame([], "doc_id long, item_id long, share double, verbatim boolean")
 
-    sizes = asked.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("place").alias("windows"))
-    pairs = found.select(F.col("id").alias("doc_id"), F.col("place").alias("at"), "window", F.col("slots").alias("theirs")).join(
-        asked.select(F.col("id").alias("item_id"), "place", "window", F.col("slots").alias("ours")), "window"
-    )
-    slots = F.filter(F.arrays_zip("ours", "theirs"), lambda s: s["ours"] != 0)
-    aligned = (
-        pairs.groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift"))
-        .agg(F.countDistinct("place").alias("n"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
-        .withColumn("named", F.size(F.array_distinct(F.col("slots.ours"))))
-        .where(F.size("slots") == F.col("named"))
-        .withColumn("verbatim", F.forall("slots", lambda s: s["ours"] == s["theirs"]))
+    theirs = found.select(F.col("id").alias("doc_id"), F.col("place").alias("at"), "form", "window", F.col("slots").alias("theirs"))
+    ours = asked.withColumnsRenamed({"id": "item_id", "slots": "ours"})
+    covered = F.greatest(F.lit(1), F.col("size") - length + 1)
+    pairs = (
+        theirs.join(ours, ["form", "window"])
+        .groupBy("doc_id", "item_id")
+        .agg(
+            F.max("total").alias("total"),
+            F.sum(covered).alias("most"),
+            F.collect_list(F.struct("at", "place", "size", "form", "ours", "theirs", "spots")).alias("hits"),
+        )
+        .where(F.col("most") >= share * F.col("total"))
     )
-    best = aligned.groupBy("doc_id", "item_id").agg(F.max(F.struct("n", "verbatim")).alias("best"))
-    return (
-        best.join(sizes, "item_id")
-        .select("doc_id", "item_id", (F.col("best.n") / F.col("windows")).alias("share"), "best.verbatim")
-        .where(F.col("share") >= share)
+    aligned = pairs.select("doc_id", "item_id", "total", "hits").mapInArrow(
+        _align(length), "doc_id long, item_id long, share double, verbatim boolean"
     )
+    return aligned.where((F.col("share") >= share) & (F.col("share") > 0))

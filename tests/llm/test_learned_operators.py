@@ -49,6 +49,24 @@ def test_benchmark_matches(spark):
     assert benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def matched(spark, texts, *questions):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]): (r["share"], r["verbatim"]) for r in benchmark_matches(docs, items).collect()}
+
+
+def test_benchmark_matches_with_words_put_in_or_left_out(spark):
+    words = [f"w{i}x" for i in range(39)]
+    longer = [" ".join(words[:i] + ["more"] * n + words[i:]) for i, n in ((17, 1), (20, 1), (22, 3))]
+    shorter = " ".join(words[:19] + words[20:])
+    apart = " ".join(words[:19] + ["far"] * 100 + words[19:])
+    got = matched(spark, [*longer, shorter, apart], " ".join(words))
+    assert set(got) == {(i, 0) for i in range(4)}
+    question = "If Anna buys 12 apples and 3 pears at 4 dollars each then how much does Anna pay in total"
+    got = matched(spark, [question.replace("Anna", "Mary Lee"), question.replace("Anna", "Mary Ann Lee")], question)
+    assert got == {(0, 0): (1.0, False), (1, 0): (1.0, False)}
+
+
 def test_maximal_segments():
     rnd = random.Random(4)
     for _ in range(200):
