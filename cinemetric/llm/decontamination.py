@@ -5,7 +5,9 @@ after numbers become typed placeholders, a name of several words a single one.
 Windows of the template are matched by hash, so a question whose names or
 figures were exchanged still matches.  The words behind the placeholders then
 have to be consistent: one name or number of the question may stand for only
-one of the document's.  Words may be put in or left out between the windows.
+one of the document's.  Windows of the words themselves are matched as well,
+in any case, as a copy in small letters shows no names.  Words may be put in or
+left out between the windows.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ UNITS = (
 #: Benchmark windows whose hashes are sent to every task at a time (32 MB).
 BLOCK_WINDOWS = 4_000_000
 
-#: Forms in which windows are matched: names as one placeholder each, or one for each of their words.
-_NAMES, _NAME_WORDS = 0, -1
+#: Forms in which windows are matched: names as one placeholder each, one for each of their words, or plain words.
+_NAMES, _NAME_WORDS, _PLAIN = 0, -1, 1
 
 _NUMBER, _NAME, _UNIT = (arrays.mix(np.array([i], np.uint64))[0] for i in (101, 102, 103))
 
@@ -42,19 +44,35 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(arrays.Words(data, offsets).hashes())
 
 
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[arrays.Words, np.ndarray]:
+    """Folded words, and which bytes are digits."""
+    folded = arrays.folded(data)
+    digit = (data >= 0x30) & (data <= 0x39)
+    # Points and commas inside a number belong to it.
+    inside = np.zeros(len(data), bool)
+    inside[1:-1] = ((data[1:-1] == 0x2E) | (data[1:-1] == 0x2C)) & digit[:-2] & digit[2:]
+    folded[inside] = data[inside]
+    return arrays.Words(folded, offsets), digit
+
+
+def _lower(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same rows in lower case in every script; bytes that are no text stay."""
+    whole = data.tobytes()
+    rows = [whole[a:b].decode("utf-8", "surrogateescape").lower().encode("utf-8", "surrogateescape") for a, b in zip(offsets[:-1], offsets[1:])]
+    return arrays.utf8(pa.array(rows, pa.large_binary()))
+
+
 class Template:
     """Words of a column with placeholders for numbers, names and units."""
 
     def __init__(self, texts: pa.Array):
         data, offsets = arrays.utf8(texts)
-        folded = arrays.folded(data)
-        digit = (data >= 0x30) & (data <= 0x39)
-        # Points and commas inside a number belong to it.
-        inside = np.zeros(len(data), bool)
-        inside[1:-1] = ((data[1:-1] == 0x2E) | (data[1:-1] == 0x2C)) & digit[:-2] & digit[2:]
-        folded[inside] = data[inside]
-        self.words = words = arrays.Words(folded, offsets)
-        self.hashes = words.hashes()
+        words, digit = _words(data, offsets)
+        self.words, folded = words, words.data
+        self.hashes = self.plain = words.hashes()
+        # Folding leaves capitals beyond Latin-1, whose first bytes start here.
+        if (data >= 0xC4).any():
+            self.plain = _words(*_lower(data, offsets))[0].hashes()
         number = digit[words.start]
         second = np.minimum(words.start + 1, max(0, len(data) - 1))
         name = (data[words.start] != folded[words.start]) | ((data[words.start] == 0xC3) & (data[second] != folded[second]))
@@ -74,7 +92,7 @@ class Template:
         """Symbols of a form and the first word of each."""
         if form == _NAMES:
             return self.symbols[self.merged], self.merged
-        return self.symbols, np.arange(len(self.symbols))
+        return self.plain if form == _PLAIN else self.symbols, np.arange(len(self.symbols))
 
 
 _WINDOWS = "id long, form int, place int, size int, total int, window long, slots array<long>, spots array<int>"
@@ -94,7 +112,7 @@ def _windows(length: int, listed=None):
                 made = Template(part.column("text"))
                 words = made.words
                 n_words = np.diff(words.first)
-                for form in (_NAMES, _NAME_WORDS) if listed is None else listed.value:
+                for form in (_NAMES, _NAME_WORDS, _PLAIN) if listed is None else listed.value:
                     symbols, begin = made.form(form)
                     first = np.searchsorted(begin, words.first)
                     windows = arrays.SpanHash(symbols).every(length)
@@ -111,7 +129,7 @@ def _windows(length: int, listed=None):
                     row = words.row[begin[at]]
                     ends = np.append(begin[1:], len(words.row))
                     last = ends[at[:, None] + np.arange(length)] - 1
-                    slot = made.slot[last]
+                    slot = made.slot[last] & (form != _PLAIN)
                     bounds = pa.array(np.concatenate([[0], np.cumsum(slot.sum(axis=1))]), pa.int32())
                     yield pa.RecordBatch.from_arrays(
                         [
@@ -133,7 +151,7 @@ def _windows(length: int, listed=None):
 def _count(hits: list[dict], shift: int, length: int) -> tuple[int, bool]:
     """Windows of an item that hits around a shift find, and whether they are verbatim."""
     nearest: dict[int, dict] = {}
-    for hit in sorted(hits, key=lambda h: abs(h["at"] - h["place"] - shift)):
+    for hit in sorted(hits, key=lambda h: (h["form"] != _PLAIN, abs(h["at"] - h["place"] - shift))):
         for place in range(hit["place"], hit["place"] + hit["size"] - length + 1):
             nearest.setdefault(place, hit)
     stands_for: dict[int, int] = {}
@@ -196,8 +214,8 @@ def benchmark_matches(
     """Pairs of documents and benchmark items whose template they hold.
 
     An item counts as found where at least ``share`` of its windows of
-    ``length`` words stand in one place of the document, with consistent
-    slots.  Returns ``doc_id``, ``item_id``, ``share`` and
+    ``length`` words stand in one place of the document, as they are or with
+    consistent slots.  Returns ``doc_id``, ``item_id``, ``share`` and
     ``verbatim`` (no slot was changed), one row per pair.  Null texts and
     items shorter than ``length`` words match nothing; rows without an id are
     left out.  Without matches, or with an empty table, the result is empty.

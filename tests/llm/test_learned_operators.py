@@ -67,6 +67,13 @@ def test_benchmark_matches_with_words_put_in_or_left_out(spark):
     assert got == {(0, 0): (1.0, False), (1, 0): (1.0, False)}
 
 
+def test_benchmark_matches_in_other_case(spark):
+    question = "When Anna and Peter met Maria in Rome, did Anna tell Maria that Peter knew Laura from Paris?"
+    russian = "Когда Анна и Пётр встретили Марию в Риме, сказала ли Анна Марии, что Пётр знал Лауру из Парижа?"
+    got = matched(spark, [question.lower(), question.upper(), russian.lower(), russian.upper()], question, russian)
+    assert got == {(0, 0): (1.0, True), (1, 0): (1.0, True), (2, 1): (1.0, True), (3, 1): (1.0, True)}
+
+
 def test_maximal_segments():
     rnd = random.Random(4)
     for _ in range(200):
