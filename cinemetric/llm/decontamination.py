@@ -4,8 +4,8 @@ Texts are turned into templates: numbers, names (capitalised words) and units
 after numbers become typed placeholders, a name of several words a single one.
 Windows of the template are matched by hash, so a question whose names or
 figures were exchanged still matches.  The words behind the placeholders then
-have to be consistent: one name or number of the question may stand for only
-one of the document's.  Windows of the words themselves are matched as well,
+have to be consistent: windows in which a name or number of the question stands
+for another one than elsewhere are left out.  Windows of the words themselves are matched as well,
 in any case, as a copy in small letters shows no names.  Words may be put in or
 left out between the windows.
 """
@@ -13,6 +13,7 @@ left out between the windows.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,6 +84,8 @@ class Template:
         name &= ~number & ~unit
         self.symbols = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, self.hashes)))
         self.slot = number | name | unit
+        #: Hashes for slots: even for names, odd for numbers and units.
+        self.values = np.where(name, self.hashes & ~np.uint64(1), self.hashes | np.uint64(1))
         begins = np.ones(len(number), bool)
         begins[1:] = ~(name[1:] & name[:-1] & same_row)
         #: First word of each symbol once the words of a name are one.
@@ -139,7 +142,7 @@ def _windows(length: int, listed=None):
                             pa.array((last[:, -1] + 1 - begin[at]).astype(np.int32)),
                             pa.array(np.maximum(1, n_words[row] - length + 1).astype(np.int32)),
                             pa.array(windows[at].view(np.int64)),
-                            pa.ListArray.from_arrays(bounds, pa.array(made.hashes[last[slot]].view(np.int64))),
+                            pa.ListArray.from_arrays(bounds, pa.array(made.values[last[slot]].view(np.int64))),
                             pa.ListArray.from_arrays(bounds, pa.array((last - words.first[row][:, None])[slot].astype(np.int32))),
                         ],
                         ["id", "form", "place", "size", "total", "window", "slots", "spots"],
@@ -149,17 +152,38 @@ def _windows(length: int, listed=None):
 
 
 def _count(hits: list[dict], shift: int, length: int) -> tuple[int, bool]:
-    """Windows of an item that hits around a shift find, and whether they are verbatim."""
+    """Windows of an item that hits around a shift find, and whether all are verbatim.
+
+    Verbatim windows always count.  Others count if their slots agree with
+    what each name or number mostly stands for.  A name that stands for several
+    others alike tells of a different question: its windows count against it.
+    """
+    plain: set[int] = set()
     nearest: dict[int, dict] = {}
-    for hit in sorted(hits, key=lambda h: (h["form"] != _PLAIN, abs(h["at"] - h["place"] - shift))):
+    for hit in sorted(hits, key=lambda h: abs(h["at"] - h["place"] - shift)):
         for place in range(hit["place"], hit["place"] + hit["size"] - length + 1):
-            nearest.setdefault(place, hit)
-    stands_for: dict[int, int] = {}
-    for hit in nearest.values():
-        for ours, theirs in zip(hit["ours"], hit["theirs"]):
-            if stands_for.setdefault(ours, theirs) != theirs:
-                return 0, False
-    return len(nearest), all(ours == theirs for ours, theirs in stands_for.items())
+            if hit["form"] == _PLAIN:
+                plain.add(place)
+            else:
+                nearest.setdefault(place, hit)
+    uses: dict[int, Counter] = defaultdict(Counter)
+    for _, ours, theirs in {x for h in nearest.values() for x in zip(h["spots"], h["ours"], h["theirs"])}:
+        uses[ours][theirs] += 1
+    stands_for, torn = {}, set()
+    for ours, found in uses.items():
+        most = max(found, key=lambda theirs: (found[theirs], theirs == ours, theirs))
+        stands_for[ours] = most
+        if not ours & 1 and most != ours and list(found.values()).count(found[most]) > 1:
+            torn.add(ours)
+    n, verbatim = len(plain), True
+    for place in nearest.keys() - plain:
+        hit = nearest[place]
+        verbatim &= hit["ours"] == hit["theirs"]
+        if not torn.isdisjoint(hit["ours"]):
+            n -= 1
+        elif all(stands_for[ours] == theirs for ours, theirs in zip(hit["ours"], hit["theirs"])):
+            n += 1
+    return n, verbatim
 
 
 def _best_alignment(hits: list[dict], total: int, length: int) -> tuple[int, bool]:

@@ -74,6 +74,18 @@ def test_benchmark_matches_in_other_case(spark):
     assert got == {(0, 0): (1.0, True), (1, 0): (1.0, True), (2, 1): (1.0, True), (3, 1): (1.0, True)}
 
 
+def test_benchmark_matches_with_a_contradicting_slot(spark):
+    words = [f"w{i}x" for i in range(40)]
+    item = words[:3] + ["12"] + words[3:36] + ["12"] + words[36:]
+    one = item[:37] + ["15"] + item[38:]
+    both = item[:3] + ["14"] + one[4:]
+    names = words[:2] + ["Anna"] + words[2:20] + ["Anna"] + words[20:36] + ["Anna"] + words[36:]
+    people = [{2: "Peter", 21: "Peter", 38: "Maria"}.get(i, w) for i, w in enumerate(names)]
+    got = matched(spark, [" ".join(x) for x in (one, both, people)], " ".join(item), " ".join(names))
+    leaks = {(0, 0), (1, 0), (2, 1)}
+    assert leaks <= set(got) and not any(got[k][1] for k in leaks)
+
+
 def test_maximal_segments():
     rnd = random.Random(4)
     for _ in range(200):
