@@ -34,8 +34,9 @@ UNITS = (
 #: Benchmark windows whose hashes are sent to every task at a time (32 MB).
 BLOCK_WINDOWS = 4_000_000
 
-#: Forms in which windows are matched: names as one placeholder each, one for each of their words, or plain words.
-_NAMES, _NAME_WORDS, _PLAIN = 0, -1, 1
+#: Forms in which windows are matched: names as one placeholder each, or one for each of their words.
+#: A form above these is a window of so many plain words.
+_NAMES, _NAME_WORDS = 0, -1
 
 _NUMBER, _NAME, _UNIT = (arrays.mix(np.array([i], np.uint64))[0] for i in (101, 102, 103))
 
@@ -95,7 +96,7 @@ class Template:
         """Symbols of a form and the first word of each."""
         if form == _NAMES:
             return self.symbols[self.merged], self.merged
-        return self.plain if form == _PLAIN else self.symbols, np.arange(len(self.symbols))
+        return self.plain if form > _NAMES else self.symbols, np.arange(len(self.symbols))
 
 
 _WINDOWS = "id long, form int, place int, size int, total int, window long, slots array<long>, spots array<int>"
@@ -115,11 +116,12 @@ def _windows(length: int, listed=None):
                 made = Template(part.column("text"))
                 words = made.words
                 n_words = np.diff(words.first)
-                for form in (_NAMES, _NAME_WORDS, _PLAIN) if listed is None else listed.value:
+                for form in range(_NAME_WORDS, length + 1) if listed is None else listed.value:
                     symbols, begin = made.form(form)
                     first = np.searchsorted(begin, words.first)
-                    windows = arrays.SpanHash(symbols).every(length)
-                    inside = arrays.valid_starts(first, length, len(symbols))
+                    size = form if form > _NAMES else length
+                    windows = arrays.SpanHash(symbols).every(size)
+                    inside = arrays.valid_starts(first, size, len(symbols))
                     if listed is not None:
                         known = listed.value[form]
                         near = np.minimum(np.searchsorted(known, windows), len(known) - 1)
@@ -128,11 +130,14 @@ def _windows(length: int, listed=None):
                         # Only for texts that are too short once names are one placeholder.
                         few = np.diff(np.searchsorted(made.merged, words.first)) < length
                         inside &= few[words.row[: len(inside)]]
+                    elif _NAMES < form < length:
+                        # A text below the window length is one window as a whole.
+                        inside &= (n_words == form)[words.row[: len(inside)]]
                     at = np.flatnonzero(inside)
                     row = words.row[begin[at]]
                     ends = np.append(begin[1:], len(words.row))
-                    last = ends[at[:, None] + np.arange(length)] - 1
-                    slot = made.slot[last] & (form != _PLAIN)
+                    last = ends[at[:, None] + np.arange(size)] - 1
+                    slot = made.slot[last] & (form <= _NAMES)
                     bounds = pa.array(np.concatenate([[0], np.cumsum(slot.sum(axis=1))]), pa.int32())
                     yield pa.RecordBatch.from_arrays(
                         [
@@ -161,8 +166,8 @@ def _count(hits: list[dict], shift: int, length: int) -> tuple[int, bool]:
     plain: set[int] = set()
     nearest: dict[int, dict] = {}
     for hit in sorted(hits, key=lambda h: abs(h["at"] - h["place"] - shift)):
-        for place in range(hit["place"], hit["place"] + hit["size"] - length + 1):
-            if hit["form"] == _PLAIN:
+        for place in range(hit["place"], hit["place"] + max(1, hit["size"] - length + 1)):
+            if hit["form"] > _NAMES:
                 plain.add(place)
             else:
                 nearest.setdefault(place, hit)
@@ -240,9 +245,9 @@ def benchmark_matches(
     An item counts as found where at least ``share`` of its windows of
     ``length`` words stand in one place of the document, as they are or with
     consistent slots.  Returns ``doc_id``, ``item_id``, ``share`` and
-    ``verbatim`` (no slot was changed), one row per pair.  Null texts and
-    items shorter than ``length`` words match nothing; rows without an id are
-    left out.  Without matches, or with an empty table, the result is empty.
+    ``verbatim`` (no slot was changed), one row per pair.  Items of
+    fewer than ``length`` words have to stand in the document whole and
+    verbatim.  Null texts match nothing; rows without an id are left out.  Without matches, or with an empty table, the result is empty.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark)

@@ -86,6 +86,12 @@ def test_benchmark_matches_with_a_contradicting_slot(spark):
     assert leaks <= set(got) and not any(got[k][1] for k in leaks)
 
 
+def test_short_benchmark_items_match_whole(spark):
+    texts = ["so, who wrote the odyssey? Homer", "who wrote the iliad", "who wrote", "Name 3 primes", "name 4 primes"]
+    got = matched(spark, texts, "Who wrote the Odyssey?", "Name 3 primes.", "?")
+    assert got == {(0, 0): (1.0, True), (3, 1): (1.0, True)}
+
+
 def test_maximal_segments():
     rnd = random.Random(4)
     for _ in range(200):
