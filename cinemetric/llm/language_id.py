@@ -114,21 +114,22 @@ class LanguageModel:
 
 
 def train_languages(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", documents: int = 40, chars: int = 1000
+    docs: DataFrame, text: str = "text", lang: str = "lang", passages: int = 40, chars: int = 1000
 ) -> LanguageModel:
-    """Learn from at most ``documents`` excerpts of ``chars`` characters per language.
+    """Learn from at most ``passages`` passages of ``chars`` characters per language.
 
-    Documents are chosen by a hash of their ids.  Rows without text or
-    language teach nothing; without any, no language is known.
+    Whole texts are cut into passages, and some are chosen by a hash of their
+    characters.  So every part of a text can be learned from, and a passage
+    that many documents repeat, such as a page header, weighs as one.  Rows
+    without text or language teach nothing; without any, no language is known.
     """
-    usable = docs.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull()).select(
-        F.col(lang).alias("lang"),
-        F.xxhash64(doc_id).alias("h"),
-        F.pmod(F.xxhash64(F.lit(1), doc_id), F.lit(documents)).alias("slot"),
-        F.col(text).alias("text"),
+    cut = F.explode(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{chars}}}"), F.lit(0)))
+    usable = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), cut.alias("text"))
+    usable = usable.where(F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("text").alias("h"), F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(passages)).alias("slot")
     )
     chosen = usable.groupBy("lang", "slot").agg(F.min("h").alias("h"))
-    excerpts = usable.join(F.broadcast(chosen), ["lang", "slot", "h"]).groupBy("lang", "slot").agg(F.min(F.substring("text", 1, chars)).alias("text"))
+    excerpts = usable.join(F.broadcast(chosen), ["lang", "slot", "h"]).groupBy("lang", "slot").agg(F.min("text").alias("text"))
     samples: dict[str, list[str]] = {}
     for r in excerpts.orderBy("lang", "slot").collect():
         samples.setdefault(r["lang"], []).append(r["text"])

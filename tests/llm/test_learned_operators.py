@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cinemetric.llm import queries
 from cinemetric.llm.decontamination import benchmark_matches
+from cinemetric.llm.language_id import identify_languages, train_languages
 from cinemetric.llm.minhash_dedup import near_duplicates
 from cinemetric.llm.toxicity import maximal_segments
 
@@ -110,6 +111,21 @@ def test_languages_held_out(spark, data):
     assert right > 0.95
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    # Made-up languages: the documents of one open with a long header in the other.
+    rnd = random.Random(5)
+    vocabulary = {x: ["".join(rnd.choices(x, k=rnd.randint(2, 8))) for _ in range(300)] for x in ("abcdeimn", "aeiorstu")}
+    first, second = (lambda n, v=v: " ".join(rnd.choices(v, k=n)) for v in vocabulary.values())
+    header = first(400)
+    rows = [("x", first(1000)) for _ in range(30)] + [("y", header + " " + second(1000)) for _ in range(30)]
+    model = train_languages(spark.createDataFrame(rows, "lang string, text string"))
+    asked = spark.createDataFrame([(1, first(100)), (2, second(100))], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in identify_languages(asked, model).collect()}
+    assert [got[i]["lang_pred"] for i in (1, 2)] == ["x", "y"]
+    sample = spark.createDataFrame([("y", header[:1000])] * 50 + [("y", second(100))], "lang string, text string")
+    assert len(train_languages(sample).tables[0]) < 2 * (1000 + 1000)
+
+
 def test_toxicity_held_out(spark, data_root):
     data = os.path.join(data_root, "sf0.1")
     got = queries.toxic_documents(spark, data).join(queries.read(spark, data, "labels"), "doc_id").where("held_out")
