@@ -18,6 +18,7 @@ from cinemetric.llm.language_id import identify_languages, train_languages
 from cinemetric.llm.minhash_dedup import near_duplicates
 from cinemetric.llm.packing import pack_documents
 from cinemetric.llm.quality import score_quality
+from cinemetric.llm.source_divergence import audit_sources
 from cinemetric.llm.substring_dedup import remove_repeated_passages
 from cinemetric.llm.suffix_dedup import remove_repeated_strings
 from cinemetric.llm.toxicity import score_toxicity, train_toxicity
@@ -103,6 +104,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read(spark, data_dir, "documents"), tokenizer_path())
 
 
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the words that set them apart."""
+    return audit_sources(read(spark, data_dir, "documents"))
+
+
 def tokenizer_path() -> str:
     """The vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
