@@ -26,16 +26,16 @@ def epoch_to_timestamp(ts) -> Column:
 
 
 def delivery_day(archive) -> Column:
-    """The yyyy/mm/dd date in an archive path, as a date."""
+    """The yyyy/mm/dd date in an archive path, as a date; null without one."""
     a = F.col(archive) if isinstance(archive, str) else archive
-    return F.to_date(F.regexp_extract(a, r"([0-9]{4}/[0-9]{2}/[0-9]{2})", 1), "yyyy/MM/dd")
+    return F.try_to_date(F.regexp_extract(a, r"([0-9]{4}/[0-9]{2}/[0-9]{2})", 1), "yyyy/MM/dd")
 
 
 def catalogue_day(archive) -> Column:
-    """The yyyy-mm-dd or yyyy/mm/dd date in a catalogue archive path, as a date."""
+    """The yyyy-mm-dd or yyyy/mm/dd date in a catalogue archive path, as a date; null without one."""
     a = F.col(archive) if isinstance(archive, str) else archive
     text = F.regexp_extract(a, r"([0-9]{4})[-/]([0-9]{2})[-/]([0-9]{2})", 0)
-    return F.to_date(F.regexp_replace(text, "/", "-"), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_replace(text, "/", "-"), "yyyy-MM-dd")
 
 
 def day_start_epoch(day) -> Column:

@@ -175,12 +175,13 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_catalogue(films: DataFrame, lines: DataFrame) -> DataFrame:
     """Upsert parsed catalogue lines into the catalogue; the latest line wins per film.
 
-    Lines are ordered by the date in their archive path, then line number.
+    Lines are ordered by the date in their archive path, then line number, then
+    archive path, as in :func:`catalogue_history`.
     An empty genres field becomes null.  ``changed`` tells whether a film
     was inserted, updated or left unchanged.
     """
     day = timefn.catalogue_day("archive")
-    latest = F.max(F.struct(day.alias("d"), F.col("line_no"), F.col("title"), F.col("genres"))).alias("_w")
+    latest = F.max(F.struct(day.alias("d"), "line_no", "archive", "title", "genres")).alias("_w")
     win = lines.groupBy("film_id").agg(latest).select(
         "film_id",
         F.col("_w.title").alias("new_title"),
@@ -426,8 +427,8 @@ INGEST_CATALOGUE_LINES_SQL = _GOOD_FILMS
 
 MERGE_CATALOGUE_DELIVERY_SQL = f"""
 WITH g AS ({_GOOD_FILMS}),
-w AS (SELECT film_id, arg_max(title, d || chr(0) || lpad(CAST(line_no AS VARCHAR), 20, '0')) AS new_title,
-             nullif(arg_max(genres, d || chr(0) || lpad(CAST(line_no AS VARCHAR), 20, '0')), '') AS new_genres
+w AS (SELECT film_id, arg_max(title, d || chr(0) || lpad(CAST(line_no AS VARCHAR), 20, '0') || archive) AS new_title,
+             nullif(arg_max(genres, d || chr(0) || lpad(CAST(line_no AS VARCHAR), 20, '0') || archive), '') AS new_genres
       FROM (SELECT *, regexp_replace(regexp_extract(archive, '([0-9]{{4}}[-/][0-9]{{2}}[-/][0-9]{{2}})', 1), '/', '-', 'g') AS d FROM g)
       GROUP BY film_id)
 SELECT coalesce(f.film_id, w.film_id) AS film_id,
