@@ -474,7 +474,8 @@ def archive_to_final_score(spark: SparkSession, data_dir: str) -> DataFrame:
     Delivered rating lines are parsed and merged into the stored ratings,
     the catalogue delivery is merged into the films, both merged tables are
     written as a new data folder, and the tuned regularized model is scored
-    on that folder's holdout.
+    on that folder's holdout.  The score is null, with the number of rows that
+    have no prediction, where a validation row has a key that training lacks.
     """
     from cinemetric.plans import ingest
     from cinemetric.sources import tables
@@ -489,9 +490,7 @@ def archive_to_final_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sig = workspace.input_signature([tables.path_of(data_dir, n) for n in ("ratings", "films", "rating_lines", "film_lines")])
     folder = workspace.remembered(spark, ("merged-folder", sig), build)
-    lam = best_lambda(spark, folder)
-    score = final_rmse(spark, folder)
-    return lam.select("lam").crossJoin(score)
+    return final_rmse(spark, folder).select(F.lit(best_lambda_value(spark, folder)).alias("lam"), "*")
 
 
 # ---------------------------------------------------------------------------

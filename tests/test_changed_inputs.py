@@ -33,6 +33,10 @@ def test_validation_rows_of_an_unseen_week(spark, sf001, scratch):
     assert score["rmse"] is None and 0 < score["n_missing"] < 80
     board = {r["model"]: r["rmse"] for r in modeling.model_leaderboard(spark, scratch).collect()}
     assert board["regularized"] is None and board["movie+user+genre"] is not None
+    for name in ("rating_lines", "film_lines"):
+        tables.read_table(spark, sf001, name).write.parquet(tables.path_of(scratch, name))
+    (whole,) = modeling.archive_to_final_score(spark, scratch).collect()
+    assert 4 <= whole["lam"] <= 6 and whole["rmse"] is None and whole["n_missing"] > 0
 
 
 def test_frequent_value_needs_no_ranking(spark):
