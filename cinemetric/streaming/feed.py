@@ -10,7 +10,13 @@ processed micro-batch by micro-batch with ``foreachBatch``:
 A batch reads nothing but its own lines, so its cost does not grow with the
 history.  Readers reduce the stored batches to one row per event key, again
 the earliest archive and line; the order in which archives arrive does not
-matter.  Counts and weekly means are taken from these events.
+matter.  Counts per film are taken from these events.
+
+Weekly means are kept up to date by a stream of their own.  Its state holds two
+deliveries of each event: the one that came first, and that of the earliest
+archive.  An event is added to its week's totals when it comes first.  Should an
+earlier archive come later with another rating, that is noted in ``revised``,
+which readers add.  Neither lines nor events of the past are read again.
 
 Every output of batch N is written to its own ``batch=N`` folder in
 overwrite mode, so a batch that is replayed after a failure or a restart
@@ -30,7 +36,7 @@ from pyspark.sql import functions as F
 from cinemetric import workspace
 from cinemetric.functions.numeric import is_valid_rating
 from cinemetric.functions.timefn import round_to_week
-from cinemetric.plans.ingest import EVENT_COLUMNS, earliest_delivery, parse_rating_deliveries
+from cinemetric.plans.ingest import EVENT_COLUMNS, EVENT_KEY, earliest_delivery, parse_rating_deliveries
 from cinemetric.sources.tables import LINES_SCHEMA, path_of
 
 
@@ -44,6 +50,10 @@ class FeedStore:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
+    @property
+    def weekly_checkpoint(self) -> str:
+        return f"{self.root}/_weekly_checkpoint"
+
     def part(self, name: str, batch: int) -> str:
         return f"{self.root}/{name}/batch={batch:09d}"
 
@@ -79,6 +89,15 @@ def process_batch(store: FeedStore, batch: DataFrame, batch_id: int) -> None:
     _write(earliest_delivery(good).select(*EVENT_COLUMNS), store.part("events", batch_id))
 
 
+def _lines(spark: SparkSession, source: str, max_files: int) -> DataFrame:
+    return spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source)
+
+
+def _start(stream: DataFrame, each_batch, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
 def start_ingest(
     spark: SparkSession,
     source: str,
@@ -87,16 +106,50 @@ def start_ingest(
     available_now: bool = True,
 ):
     """Start the stream over ``source``, a folder of delivery files or a pattern of paths."""
-    stream = (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
+    lines = _lines(spark, source, max_files_per_trigger)
+    return _start(lines, lambda df, i: process_batch(store, df, i), store.checkpoint, available_now)
+
+
+def add_to_weeks(store: FeedStore, seen: DataFrame, batch_id: int) -> None:
+    """Write the weekly totals after a batch of deliveries; safe to replay with the same id.
+
+    ``seen`` has the state of every event that the batch delivered.
+    """
+    spark = seen.sparkSession
+    fresh = seen.where("first.at = now").select("ts", F.col("first.rating").alias("rating"), F.lit(1).alias("n"))
+    totals = _weekly_totals(fresh)
+    done = [b for b in store.batches(spark, "weeks") if b < batch_id]
+    if done:
+        totals = totals.unionByName(spark.read.parquet(store.part("weeks", done[-1])))
+    _write(totals.groupBy("week_ts").agg(F.sum("n").alias("n"), F.sum("total").alias("total")), store.part("weeks", batch_id))
+    revised = seen.where("earliest.rating <> first.rating").select(*EVENT_KEY, "first", "earliest")
+    _write(revised, store.part("revised", batch_id))
+
+
+def _weekly_totals(changes: DataFrame) -> DataFrame:
+    """Count and sum per week of ratings that come in (``n`` = 1) or go out (-1)."""
+    valid = changes.where(is_valid_rating("rating"))
+    return valid.groupBy(round_to_week("ts").alias("week_ts")).agg(
+        F.sum("n").cast("long").alias("n"), F.sum(F.col("n") * F.col("rating")).alias("total")
     )
-    writer = stream.writeStream.foreachBatch(lambda df, i: process_batch(store, df, i)).option(
-        "checkpointLocation", store.checkpoint
+
+
+def start_weekly_means(
+    spark: SparkSession,
+    source: str,
+    store: FeedStore,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+):
+    """Start the stream that keeps the weekly means of ``source`` up to date."""
+    good, _ = parse_rating_deliveries(_lines(spark, source, max_files_per_trigger))
+    # The time of the micro-batch, equal for all its rows and on a replay.
+    now = F.current_timestamp()
+    state = good.withColumn("at", now).groupBy(*EVENT_KEY).agg(
+        F.min(F.struct("at", "archive", "line_no", "rating")).alias("first"),
+        F.min(F.struct("archive", "line_no", "rating")).alias("earliest"),
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(state.withColumn("now", now), lambda df, i: add_to_weeks(store, df, i), store.weekly_checkpoint, available_now)
 
 
 def events(spark: SparkSession, store: FeedStore) -> DataFrame:
@@ -113,38 +166,47 @@ def film_counts(spark: SparkSession, store: FeedStore) -> DataFrame:
 
 
 def weekly_means(spark: SparkSession, store: FeedStore) -> DataFrame:
-    """Number and mean of the valid ingested ratings per week."""
-    valid = events(spark, store).where(is_valid_rating("rating"))
-    return valid.groupBy(round_to_week("ts").alias("week_ts")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")
-    )
-
-
-def _feed_of_data_folder(spark: SparkSession, data_dir: str) -> FeedStore:
-    """Run the stream over a data folder's delivered lines once per application."""
-
-    def build():
-        store = FeedStore(workspace.table_path(spark, "feed"))
-        # As a pattern the path may name a single file as well as a folder of parts.
-        folder, name = path_of(data_dir, "rating_lines").rsplit("/", 1)
-        q = start_ingest(spark, f"{folder}/{{{name}}}", store, max_files_per_trigger=100)
-        q.awaitTermination()
-        return store
-
+    """Number and mean of the valid ratings per week, after the last finished batch."""
+    done = store.batches(spark, "revised")
+    if not done:
+        return spark.createDataFrame([], "week_ts bigint, n bigint, mean_rating double")
+    # An event may be revised more than once; the earliest archive of all counts.
+    revised = store.read(spark, "revised").groupBy(*EVENT_KEY).agg(F.min("first").alias("first"), F.min("earliest").alias("earliest"))
+    ways = F.array(*[F.struct(F.col(c).alias("rating"), F.lit(n).alias("n")) for c, n in (("first.rating", -1), ("earliest.rating", 1))])
+    totals = spark.read.parquet(store.part("weeks", done[-1])).unionByName(_weekly_totals(revised.select("ts", F.inline(ways))))
+    weeks = totals.groupBy("week_ts").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).where("n > 0")
+    return weeks.select("week_ts", "n", (F.col("total") / F.col("n")).alias("mean_rating"))
+
+
+def _read_feed(spark: SparkSession, data_dir: str, start, store: str | None) -> FeedStore:
+    """Run a stream over all lines that a data folder holds now.
+
+    ``store`` names the folder of its progress and outputs, from which a later
+    run goes on.  Without it each application reads the lines once, for itself.
+    """
+    # As a pattern the path may name a single file as well as a folder of parts.
+    folder, name = path_of(data_dir, "rating_lines").rsplit("/", 1)
+
+    def run(root: str) -> FeedStore:
+        start(spark, f"{folder}/{{{name}}}", FeedStore(root), max_files_per_trigger=100).awaitTermination()
+        return FeedStore(root)
+
+    if store:
+        return run(store.rstrip("/"))
     sig = workspace.input_signature([path_of(data_dir, "rating_lines")])
-    return workspace.remembered(spark, ("feed", sig), build)
+    return workspace.remembered(spark, ("feed", start.__name__, sig), lambda: run(workspace.table_path(spark, "feed")))
 
 
-def stream_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Delivered lines ingested as a stream: one row per distinct event, earliest delivery winning."""
-    return events(spark, _feed_of_data_folder(spark, data_dir))
+    return events(spark, _read_feed(spark, data_dir, start_ingest, store))
 
 
-def stream_film_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_film_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Running count of distinct delivered events per film, with the latest event time."""
-    return film_counts(spark, _feed_of_data_folder(spark, data_dir))
+    return film_counts(spark, _read_feed(spark, data_dir, start_ingest, store))
 
 
-def stream_weekly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_mean(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Running mean valid rating per rating week over the delivered events, late lines included."""
-    return weekly_means(spark, _feed_of_data_folder(spark, data_dir))
+    return weekly_means(spark, _read_feed(spark, data_dir, start_weekly_means, store))

@@ -30,8 +30,8 @@ def expected(spark):
 
 
 def run(spark, landing, store):
-    q = feed.start_ingest(spark, landing, store, max_files_per_trigger=1)
-    q.awaitTermination()
+    for start in (feed.start_ingest, feed.start_weekly_means):
+        start(spark, landing, store, max_files_per_trigger=1).awaitTermination()
 
 
 def test_restart_without_loss_or_double_counting(spark, scratch):
@@ -66,14 +66,41 @@ def test_replayed_batch_rewrites_the_same_output(spark, scratch):
 
 
 def test_earliest_archive_wins_in_any_order(spark, scratch):
-    # Made-up lines: one event, delivered twice with another rating.
-    late = [("feed/2010/05/17/b.zip", 1, "1::10::3.0::1273900000")]
-    early = [("feed/2010/05/16/a.zip", 9, "1::10::4.0::1273900000")]
+    # Made-up lines: one event, delivered three times with another rating.
+    deliveries = [("feed/2010/05/18/c.zip", 1, "2.0"), ("feed/2010/05/17/b.zip", 1, "3.0"), ("feed/2010/05/16/a.zip", 9, "4.0")]
+    landing, store = os.path.join(scratch, "landing"), feed.FeedStore(os.path.join(scratch, "store"))
+    for archive, line_no, rating in deliveries:
+        rows = [(archive, line_no, f"1::10::{rating}::1273900000"), (archive, 20, "2::10::1.0::1273900000")]
+        spark.createDataFrame(rows, "archive string, line_no long, line string").coalesce(1).write.mode("append").parquet(landing)
+        run(spark, landing, store)
+        assert [(r.archive, r.rating) for r in feed.events(spark, store).where("user_id = 1").collect()] == [(archive, float(rating))]
+        assert [(r.n, r.mean_rating) for r in feed.weekly_means(spark, store).collect()] == [(2, (float(rating) + 1) / 2)]
+
+
+def test_registered_streams_go_on_from_their_store(spark, scratch):
+    landing = os.path.join(scratch, "rating_lines.parquet")
+    os.makedirs(landing)
+    events, weeks = os.path.join(scratch, "events"), os.path.join(scratch, "weeks")
+    seen = []
+    for i in range(len(DELIVERIES)):
+        write_delivery(spark, landing, i)
+        seen.append({r.week_ts: (r.n, r.mean_rating) for r in feed.stream_weekly_mean(spark, scratch, store=weeks).collect()})
+        assert len(feed.FeedStore(weeks).batches(spark, "weeks")) == i + 1
+        got = feed.stream_rating_ingest(spark, scratch, store=events)
+    week = 1273968000
+    assert seen[0] == seen[1] == {week: (3, 12.5 / 3)}
+    assert seen[2] == {week: (4, 17 / 4), 1200182400: (1, 2.0)}
+    assert sorted(tuple(r) for r in got.collect()) == expected(spark)
+    assert len(feed.FeedStore(events).batches(spark, "events")) == len(DELIVERIES)
+
+
+def test_replayed_batch_keeps_the_weekly_totals(spark, scratch):
     store = feed.FeedStore(os.path.join(scratch, "store"))
-    for i, rows in enumerate((late, early)):
-        feed.process_batch(store, spark.createDataFrame(rows, "archive string, line_no long, line string"), i)
-    assert [(r.archive, r.rating) for r in feed.events(spark, store).collect()] == [("feed/2010/05/16/a.zip", 4.0)]
-    assert [(r.n, r.mean_rating) for r in feed.weekly_means(spark, store).collect()] == [(1, 4.0)]
+    batch = spark.sql("SELECT 1L user_id, 2L film_id, 1273900000L ts, timestamp'2020-01-01' now, 4D rating")
+    state = batch.selectExpr("*", "named_struct('at', now, 'rating', rating) first", "named_struct('rating', rating) earliest")
+    for i in (0, 1, 1):
+        feed.add_to_weeks(store, state.withColumn("user_id", F.lit(i)), i)
+    assert [(r.n, r.mean_rating) for r in feed.weekly_means(spark, store).collect()] == [(2, 4.0)]
 
 
 def test_data_folder_with_a_file_or_a_folder_of_parts(spark, scratch):
