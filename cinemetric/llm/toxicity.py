@@ -63,9 +63,10 @@ def maximal_segments(at: np.ndarray, score: np.ndarray, gap: float) -> list[tupl
 
     ``at`` holds the places of words with a positive ``score``; every word
     between costs ``gap``.  A candidate joins earlier ones while that raises
-    the total, so each word is looked at a fixed number of times on average.
+    the total.  Each keeps a link to the last one before it that starts from a
+    lower total, so no candidate is passed over twice and the time is linear.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for i, s in zip(at.tolist(), score.tolist()):
         total -= gap * (i - last - 1)
@@ -73,16 +74,16 @@ def maximal_segments(at: np.ndarray, score: np.ndarray, gap: float) -> list[tupl
         total += s
         last = i
         high = total
-        while found:
+        while True:
             k = len(found) - 1
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= high:
                 break
             first, low = found[k][0], found[k][2]
             del found[k:]
-        found.append((first, i, low, high))
-    return [(a, b, high - low) for a, b, low, high in found]
+        found.append((first, i, low, high, k))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def _scan(model: ToxicityModel, texts: pa.Array) -> tuple[arrays.Words, np.ndarray, list[list[tuple[int, int, float]]]]:

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +106,25 @@ def test_maximal_segments():
         assert all(a[1] < b[0] for a, b in zip(found, found[1:]))
 
 
+def test_all_maximal_segments_equal_a_plain_search():
+    def search(scores, begin):
+        # The best part, then the same to its left and right.
+        spans = [(sum(scores[a:b]), a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        total, a, b = max(spans, default=(0, 0, 0))
+        if total <= 0:
+            return []
+        return search(scores[:a], begin) + [(begin + a, begin + b - 1, total)] + search(scores[b:], begin + b)
+
+    rnd = random.Random(5)
+    for _ in range(150):
+        scores = [rnd.uniform(0.1, 4) if rnd.random() < 0.4 else -1.0 for _ in range(rnd.randint(1, 25))]
+        at = np.array([i for i, s in enumerate(scores) if s > 0], int)
+        found = maximal_segments(at, np.array(scores)[at], 1.0)
+        expected = search(scores, 0)
+        assert [x[:2] for x in found] == [x[:2] for x in expected]
+        assert np.allclose([x[2] for x in found], [x[2] for x in expected])
+
+
 def test_languages_held_out(spark, data):
     got = queries.document_languages(spark, data).join(queries.read(spark, data, "documents").select("doc_id", "lang"), "doc_id")
     right = got.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
