@@ -137,11 +137,16 @@ def near_duplicate_vectors(
     embedding: str = "embedding",
     label: str = "label",
     threshold: float = 0.98,
-    tables: int = 8,
-    scale: float = 1.0,
+    tables: int = 14,
+    scale: float = 1.45,
 ) -> DataFrame:
     """Link vectors of one label whose cosine reaches ``threshold``.
 
+    ``scale`` sets how fine the lattice is against the vectors, ``tables`` how
+    many chances a pair has.  With these, 97.7 % of pairs at a cosine of 0.98
+    share a cell, and closer ones more often.  Coarser cells would hang together
+    where a label's vectors lean one way, and everything in them be compared.
+
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (the least id that links reach) and ``kept``.
     A vector that is null, empty or zero, holds a null or non-finite value or
