@@ -62,10 +62,19 @@ def extract_release_year(title) -> Column:
 def ending_bracket_pair(title) -> Column:
     """The bracket pair that ends the title, brackets included, or null.
 
-    The pair must hold at least one character and no bracket, as for
-    :func:`extract_release_year`.
+    The pair may be empty and may hold other pairs: 'A ()' gives '()' and
+    'A (b (1995))' gives '(b (1995))'.  It begins at the last '(' after which as
+    many brackets open as close.  A ')' that closes nothing is no pair.
     """
-    return F.nullif(F.regexp_extract(_col(title), r"([(][^()]+[)])\z", 1), F.lit(""))
+    t = _col(title)
+    plain = F.regexp_extract(t, r"([(][^()]*[)])\z", 1)
+
+    def balanced(at: Column) -> Column:
+        rest = F.substring(t, at, F.length(t))
+        return rest.startswith("(") & (F.length(F.replace(rest, F.lit("("))) == F.length(F.replace(rest, F.lit(")"))))
+
+    begin = F.array_max(F.filter(F.sequence(F.lit(1), F.length(t)), balanced))
+    return F.when(plain != "", plain).when(t.endswith(")"), F.substring(t, begin, F.length(t)))
 
 
 def strip_enclosing(text) -> Column:

@@ -270,7 +270,7 @@ def extract_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strip_enclosing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For films whose title ends in a bracket pair: that pair without its brackets."""
+    """For films whose title ends in a bracket pair, empty or not: that pair without its brackets."""
     f = tables.films(spark, data_dir).select("film_id", text.ending_bracket_pair("title").alias("_m"))
     return f.where(F.col("_m").isNotNull()).select("film_id", text.strip_enclosing("_m").alias("inner"))
 
@@ -448,8 +448,10 @@ SELECT film_id, title, genres, nullif(regexp_extract(title, '[(]([^()]+)[)]$', 1
 EXTRACT_RELEASE_YEAR_SQL = "SELECT film_id, nullif(regexp_extract(title, '[(]([^()]+)[)]$', 1), '') AS release_year FROM films"
 
 STRIP_ENCLOSING_SQL = """
-SELECT film_id, substr(m, 2, length(m) - 2) AS inner FROM (
-  SELECT film_id, nullif(regexp_extract(title, '([(][^()]+[)])$', 1), '') AS m FROM films) WHERE m IS NOT NULL
+SELECT film_id, title[begin_at + 1 : -2] AS inner FROM (
+  SELECT film_id, title, list_max(list_filter(range(1, length(title) + 1), i -> title[i] = '('
+    AND length(replace(title[i:], '(', '')) = length(replace(title[i:], ')', '')))) AS begin_at
+  FROM films WHERE title LIKE '%)') WHERE begin_at IS NOT NULL
 """
 
 VALIDATE_RATINGS_SQL = """

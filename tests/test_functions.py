@@ -29,6 +29,15 @@ def test_release_year_cases(spark):
     assert got == ["1995", "TV", None, None, None, None, "1994-1996", None]
 
 
+def test_bracket_pair_that_ends_a_title(spark):
+    pairs = {
+        "A (b) (1995)": "(1995)", "A ()": "()", "A (b (1995))": "(b (1995))", "((é)(x))": "((é)(x))",
+        "A (1995) ": None, "A 1995)": None, "A (b))": None, "A": None, "": None, None: None, "a) (b": None, "A (b": None,
+    }
+    df = one_col(spark, list(pairs), "string")
+    assert [r[0] for r in df.select(text.ending_bracket_pair("x")).collect()] == list(pairs.values())
+
+
 def test_strip_enclosing_counts_code_points(spark):
     got = [r[0] for r in one_col(spark, ["(1995)", "(Ünï)"], "string").select(text.strip_enclosing("x")).collect()]
     assert got == ["1995", "Ünï"]
