@@ -449,7 +449,7 @@ EXTRACT_RELEASE_YEAR_SQL = "SELECT film_id, nullif(regexp_extract(title, '[(]([^
 
 STRIP_ENCLOSING_SQL = """
 SELECT film_id, title[begin_at + 1 : -2] AS inner FROM (
-  SELECT film_id, title, list_max(list_filter(range(1, length(title) + 1), i -> title[i] = '('
+  SELECT film_id, title, list_max(list_filter(range(1, length(title) + 1), lambda i: title[i] = '('
     AND length(replace(title[i:], '(', '')) = length(replace(title[i:], ')', '')))) AS begin_at
   FROM films WHERE title LIKE '%)') WHERE begin_at IS NOT NULL
 """
