@@ -378,6 +378,33 @@ def _width_rank(e: Effect) -> int:
     return 1 if e.sums is not None else 2
 
 
+def predictions_of_models(df: DataFrame, models: dict, label: str = "rating", by: tuple = ()) -> DataFrame:
+    """Predictions of many models side by side: ``_p{m}_{s}`` for model ``m`` (by position) and slot ``s``.
+
+    Each distinct effect is looked up once.  ``label`` and ``by`` are kept.
+    """
+    by = list(by)
+    effects: dict[tuple, Effect] = {}
+    for m in models.values():
+        for e in m.effects:
+            effects.setdefault(e.eid, e)
+    # Narrow lookups first: a join that shuffles (a key as many as the rows)
+    # then moves rows before they carry one column per slot.
+    order = sorted(effects, key=lambda eid: (_width_rank(effects[eid]), effects[eid].key, repr(eid)))
+    tags = {eid: f"_x{j}" for j, eid in enumerate(order)}
+    keys = sorted({e.key for e in effects.values()} | {b for e in effects.values() for b in e.by})
+    mus = sorted({m.mu for m in models.values() if isinstance(m.mu, str)})
+    out = df.select(label, *by, *mus, *[k for k in keys if k not in by])
+    for eid in order:
+        out = _join_effect(out, effects[eid], tags[eid])
+    preds = []
+    for mi, m in enumerate(models.values()):
+        for s in range(m.slots):
+            p = " + ".join([_mu_sql(m.mu)] + [f"{tags[e.eid]}_{s if e.slots > 1 else 0}" for e in m.effects])
+            preds.append(f"{p} AS _p{mi}_{s}")
+    return out.selectExpr(_q(label), *[_q(b) for b in by], *preds)
+
+
 def sum_errors(
     df: DataFrame,
     models: dict,
@@ -394,29 +421,14 @@ def sum_errors(
     """
     clamp = clamp or {}
     by = list(by or [])
-    effects: dict[tuple, Effect] = {}
-    for m in models.values():
-        for e in m.effects:
-            effects.setdefault(e.eid, e)
-    # Narrow lookups first: a join that shuffles (a key as many as the rows)
-    # then moves rows before they carry one column per slot.
-    order = sorted(effects, key=lambda eid: (_width_rank(effects[eid]), effects[eid].key, repr(eid)))
-    tags = {eid: f"_x{j}" for j, eid in enumerate(order)}
-    keys = sorted({e.key for e in effects.values()} | {b for e in effects.values() for b in e.by})
-    mus = sorted({m.mu for m in models.values() if isinstance(m.mu, str)})
-    out = df.select(label, *by, *mus, *[k for k in keys if k not in by])
-    for eid in order:
-        out = _join_effect(out, effects[eid], tags[eid])
     # Predictions are projected first (the clamp reuses the sum once), then
     # one aggregate takes the counts and squared errors of every column.
-    preds = []
+    out = predictions_of_models(df, models, label, by)
     aggs = ["count(1) AS n"]
     structs = []
     for mi, (name, m) in enumerate(models.items()):
         lohi = clamp.get(name)
         for s in range(m.slots):
-            p = " + ".join([_mu_sql(m.mu)] + [f"{tags[e.eid]}_{s if e.slots > 1 else 0}" for e in m.effects])
-            preds.append(f"{p} AS _p{mi}_{s}")
             q = f"_p{mi}_{s}"
             if lohi is not None:
                 lo, hi = (f"CAST({float(v)!r} AS DOUBLE)" for v in lohi)
@@ -426,7 +438,6 @@ def sum_errors(
             aggs.append(f"sum(power(({q}) - {_q(label)}, 2)) AS _q{mi}_{s}")
             lit = name.replace("'", "\\'")
             structs.append(f"named_struct('model', '{lit}', 'slot', {s}, 'sse', _q{mi}_{s}, 'n_scored', _c{mi}, 'n', n)")
-    out = out.selectExpr(_q(label), *[_q(b) for b in by], *preds)
     exprs = [F.expr(a) for a in aggs]
     total = out.groupBy(*by).agg(*exprs) if by else out.agg(*exprs)
     return total.selectExpr(*[_q(b) for b in by], f"inline(array({', '.join(structs)}))")

@@ -26,6 +26,7 @@ from cinemetric.operators.effects import (
     AdditiveModel,
     Fitter,
     predictions,
+    predictions_of_models,
     residuals,
     rmse_column,
     sum_errors,
@@ -158,9 +159,9 @@ def regularized_model(spark: SparkSession, data_dir: str, lam: float, keys=ALL_K
     return fitter(spark, data_dir).model_of(chain(keys, lam))
 
 
-def _models(spark, data_dir):
+def _models(spark, data_dir, lam=None):
     fit = fitter(spark, data_dir)
-    lam = best_lambda_value(spark, data_dir)
+    lam = best_lambda_value(spark, data_dir) if lam is None else lam
     out = {}
     for ordinal, name, spec in LEADERBOARD:
         if spec == "":
@@ -193,6 +194,42 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.remembered(spark, ("leaderboard", holdout_split(spark, data_dir).split_id), build)
 
 
+def leaderboard_confidence(spark: SparkSession, data_dir: str, lam: float = 4.8) -> DataFrame:
+    """Whether each model on the leaderboard is really worse than the one above it.
+
+    ``mean_diff`` is the mean of a row's squared error minus that of the model
+    ranked directly above, over the validation rows whose week occurs in
+    training.  Ratings of one user are alike, so ``std_error`` treats each user
+    as one observation; ``worse`` tells whether the difference exceeds 1.96 of
+    them.  One row of error sums per user is enough for all of it.
+    """
+
+    def build():
+        models = _models(spark, data_dir, float(lam))
+        rows = predictions_of_models(holdout_split(spark, data_dir).validation, models, by=(USER,))
+        names = list(models)
+        rows = rows.where(f"_p{names.index('date')}_0 IS NOT NULL")
+        preds = [clamp_range(F.col(f"_p{m}_0"), *BOUNDS) if n == "regularized" else F.col(f"_p{m}_0") for m, n in enumerate(names)]
+        sums = [F.sum(F.pow(p - F.col("rating"), F.lit(2))).alias(f"e{m}") for m, p in enumerate(preds)]
+        users = workspace.materialize(rows.groupBy(USER).agg(F.count("*").alias("n"), *sums), "errors-by-user")
+        total = users.agg(F.sum("n").alias("n"), F.count("*").alias("users"), *[F.sum(f"e{m}").alias(f"e{m}") for m in range(len(names))]).first()
+        n, g = total["n"] or 0, total["users"]
+        rmse = [math.sqrt(total[f"e{m}"] / n) if n else None for m in range(len(names))]
+        order = sorted(range(len(names)), key=lambda m: (round(rmse[m] or 0.0, 9), m))
+        diff = {b: round((total[f"e{b}"] - total[f"e{a}"]) / n, 12) + 0.0 if n else None for a, b in zip(order, order[1:])}
+        apart = {b: F.col(f"e{b}") - F.col(f"e{a}") - F.col("n") * F.lit((total[f"e{b}"] - total[f"e{a}"]) / n if n else 0.0) for a, b in zip(order, order[1:])}
+        squares = users.agg(*[F.sum(F.pow(x, F.lit(2))).alias(f"s{b}") for b, x in apart.items()]).first()
+        out = []
+        for rank, m in enumerate(order, 1):
+            error = round(math.sqrt(g / (g - 1) * squares[f"s{m}"]) / n, 12) if m in diff and g > 1 else None
+            worse = None if error is None else diff[m] > 1.96 * error
+            out.append((LEADERBOARD[m][0], names[m], rmse[m], rank, diff.get(m), error, worse))
+        schema = "ordinal int, model string, rmse double, rank int, mean_diff double, std_error double, worse boolean"
+        return workspace.materialize(spark.createDataFrame(out, schema), "leaderboard-confidence")
+
+    return workspace.remembered(spark, ("confidence", holdout_split(spark, data_dir).split_id, float(lam)), build)
+
+
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard row with the lowest RMSE; a null RMSE never wins."""
     board = model_leaderboard(spark, data_dir)
@@ -620,6 +657,36 @@ MODEL_LEADERBOARD_SQL = (
     "FROM scores"
 )
 
+
+
+def _row_errors_sql() -> str:
+    """Squared error of every model on every validation row of a known week."""
+    parts = []
+    for ordinal, name, spec in LEADERBOARD:
+        tuned = spec.endswith("*")
+        p, joins = _pred_sql(spec.strip("*").replace("|", ""), "r" if tuned else "e", "|" in spec)
+        parts.append(
+            f"SELECT CAST({ordinal} AS INTEGER) AS ordinal, '{name}' AS model, v.user_id, v.film_id, v.ts, "
+            f"power(({_clamped(p) if tuned else p}) - v.rating, 2) AS e FROM va AS v CROSS JOIN mu{joins} "
+            "WHERE v.week_ts IN (SELECT week_ts FROM tr)"
+        )
+    return "errors AS (" + "\nUNION ALL\n".join(parts) + ")"
+
+
+LEADERBOARD_CONFIDENCE_SQL = (
+    _with(["grid AS (SELECT CAST(4.8 AS DOUBLE) AS lam)"] + _effect_ctes(_ALL_CHAINS, reg="iugyd") + [_row_errors_sql()])
+    + """, board AS (SELECT ordinal, model, sqrt(avg(e)) AS rmse,
+  CAST(row_number() OVER (ORDER BY round(sqrt(avg(e)), 9), ordinal) AS INTEGER) AS rank FROM errors GROUP BY ordinal, model),
+steps AS (SELECT b.ordinal, x.user_id, x.e - y.e AS step FROM board AS b JOIN board AS a ON a.rank = b.rank - 1
+  JOIN errors AS x ON x.ordinal = b.ordinal JOIN errors AS y ON y.ordinal = a.ordinal AND (y.user_id, y.film_id, y.ts) = (x.user_id, x.film_id, x.ts)),
+means AS (SELECT ordinal, avg(step) AS mean_diff, count(*) AS n_rows FROM steps GROUP BY ordinal),
+user_sums AS (SELECT ordinal, user_id, sum(step - mean_diff) AS total FROM steps JOIN means USING (ordinal) GROUP BY ALL),
+doubt AS (SELECT ordinal, round(any_value(mean_diff), 12) + 0 AS mean_diff,
+  CASE WHEN count(*) > 1 THEN round(sqrt(count(*) / (count(*) - 1) * sum(total * total)) / any_value(n_rows), 12) END AS std_error
+  FROM user_sums JOIN means USING (ordinal) GROUP BY ordinal)
+SELECT ordinal, model, rmse, rank, mean_diff, std_error, mean_diff > 1.96 * std_error AS worse FROM board LEFT JOIN doubt USING (ordinal)"""
+)
+
 BEST_MODEL_SQL = (
     _with(_REG_CTES + _effect_ctes(_ALL_CHAINS) + [_leaderboard_scores()])
     + "SELECT ordinal, model, rmse FROM scores WHERE rmse IS NOT NULL ORDER BY round(rmse, 9), ordinal LIMIT 1"
