@@ -68,9 +68,26 @@ def publish(df: DataFrame, target: str) -> None:
     leaves the old table.  The old version stays beside the new one, with
     ``.before-`` and an id after its name.
     """
-    spark, run = df.sparkSession, uuid.uuid4().hex[:10]
-    target = target.rstrip("/")
-    df.write.parquet(f"{target}.new-{run}")
+    _swap(df.sparkSession, target.rstrip("/"), df.write.parquet)
+
+
+def publish_together(tables: dict[str, DataFrame], target: str) -> None:
+    """Put several tables, by name, in the place of the folder ``target``.
+
+    All are written before the folder is renamed, so readers never find some
+    new and some old.  The old folder stays as with :func:`publish`.
+    """
+
+    def write(folder: str) -> None:
+        for name, df in tables.items():
+            df.write.parquet(f"{folder}/{name}")
+
+    _swap(next(iter(tables.values())).sparkSession, target.rstrip("/"), write)
+
+
+def _swap(spark: SparkSession, target: str, write) -> None:
+    run = uuid.uuid4().hex[:10]
+    write(f"{target}.new-{run}")
     place, files = _hadoop_path(spark, target)
     if files.exists(place) and not files.rename(place, _hadoop_path(spark, f"{target}.before-{run}")[0]):
         raise OSError(f"{target} can't be renamed")

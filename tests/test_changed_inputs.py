@@ -2,11 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinemetric.functions.text import strip_trailing_cr
+from cinemetric.operators.effects import AdditiveModel, Effect
 from cinemetric.operators.order_stats import order_statistics
-from cinemetric.plans import ingest, modeling
+from cinemetric.plans import forecast, ingest, modeling
 from cinemetric.sources import tables
 
 
@@ -63,3 +65,17 @@ def test_merges_in_place_can_run_again(spark, sf001, scratch):
             rows = tables.read_table(spark, scratch, name)
             counts.append((rows.count(), rows.agg(F.sum(F.xxhash64(*rows.columns) % 1_000_003)).first()[0]))
         assert counts[0] == counts[1] and counts[0][0] > before
+
+
+def test_saved_model_is_replaced_as_a_whole(spark, scratch):
+    target = os.path.join(scratch, "model")
+    for mean in (3.0, 4.0):
+        effect = Effect(("film_id",), "film_id", spark.createDataFrame([(1, 2, mean / 10)], "film_id long, n long, b0 double"))
+        forecast.save_model(spark, AdditiveModel(mean, (effect,)), target)
+        saved = forecast.load_model(spark, target, ("film_id",))
+        assert (saved.mu, saved.effects[0].table.first()["b0"]) == (mean, mean / 10)
+    broken = effect.table.withColumn("b0", F.raise_error(F.lit("made up for the test")).cast("double"))
+    with pytest.raises(Exception, match="made up"):
+        forecast.save_model(spark, AdditiveModel(5.0, (Effect(("film_id",), "film_id", broken),)), target)
+    saved = forecast.load_model(spark, target, ("film_id",))
+    assert (saved.mu, saved.effects[0].table.first()["b0"]) == (4.0, 0.4)
