@@ -70,7 +70,7 @@ def popular_genre_means(spark: SparkSession, data_dir: str, min_count: int = 100
     return g.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def _single_genres(df: DataFrame) -> DataFrame:
+def single_genres(df: DataFrame) -> DataFrame:
     """One row per (rating, distinct single genre of its film)."""
     listed = df.where(F.col("genres").isNotNull() & (F.col("genres") != F.lit("(no genres listed)")))
     return listed.withColumn("genre", F.explode(F.array_distinct(F.split("genres", "[|]"))))
@@ -79,7 +79,7 @@ def _single_genres(df: DataFrame) -> DataFrame:
 def single_genre_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean training rating per single genre, each rating counted once per genre of its film."""
     return (
-        _single_genres(_train(spark, data_dir))
+        single_genres(_train(spark, data_dir))
         .groupBy("genre")
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
     )
