@@ -14,6 +14,7 @@ an earlier job of the same application wrote instead of recomputing it.
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import threading
 import uuid
@@ -25,6 +26,9 @@ _lock = threading.RLock()
 _roots: dict[str, str] = {}
 _memo: dict[tuple, object] = {}
 
+#: Path, length and modification time in a printed file status.
+_FILE = re.compile(r"path=(.*?); isDirectory=.*?; length=(\d+);.*?; modification_time=(\d+)", re.S)
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -118,19 +122,19 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
 def input_signature(paths: list[str]) -> str:
     """Identity of input tables: path, size and modification time of every file.
 
-    Files are listed by the file system that Spark reads them from.  Where a
+    Files are listed by the file system that Spark reads them from, all in one
+    call, as a call from Python for each of a million files takes minutes.  Where a
     path can't be listed the signature is a new one each time, so that no
     remembered result is taken for it.
     """
     spark = SparkSession.active()
+    jvm = spark.sparkContext._jvm
     parts = []
     for p in paths:
         try:
             path, system = _hadoop_path(spark, p)
-            files = system.listFiles(path, True)
-            while files.hasNext():
-                f = files.next()
-                parts.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+            files = jvm.org.apache.hadoop.util.functional.RemoteIterators.toList(system.listFiles(path, True)).toString()
+            parts += map(":".join, _FILE.findall(files))
         except Py4JJavaError:
             parts.append(uuid.uuid4().hex)
     return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()
