@@ -83,6 +83,30 @@ def neighbourhoods(members: DataFrame, item: str, keys: list[str], scratch: Scra
     return out
 
 
+def least_work(near: DataFrame, members: DataFrame, keys: list[str], limit: int, scratch: Scratch) -> DataFrame:
+    """Divide neighbourhoods above ``limit`` into their buckets where that saves work.
+
+    A large neighbourhood may be one group of copies that fill every bucket, or
+    a chain of small buckets whose items have little in common.  Pairs cost the
+    square of a group's size, so a neighbourhood is compared bucket by bucket
+    if the squares of its buckets add up to less than its own.  ``near`` has
+    ``id``, ``component`` and ``size``, ``members`` has ``id`` and ``keys``.
+    Returns ``near`` with the groups to compare as ``component``; an item of
+    several buckets is in several groups.
+    """
+    large = scratch.write(
+        near.groupBy("component").agg(F.sum("size").cast("double").alias("total")).where(F.col("total") > limit), "large-neighbourhoods"
+    )
+    placed = scratch.write(near.join(large, "component").join(members, "id"), "large-buckets")
+    buckets = placed.groupBy("component", "total", *keys).agg(F.sum("size").cast("double").alias("held"), F.count("*").alias("n"))
+    buckets = scratch.write(buckets.where("n > 1"), "bucket-sizes")
+    chains = buckets.groupBy("component", "total").agg(F.sum(F.col("held") * F.col("held")).alias("work"))
+    chains = scratch.write(chains.where("work < total * total").select("component"), "chained-neighbourhoods")
+    shared = buckets.join(chains, "component").select("component", *keys)
+    apart = placed.join(shared, ["component", *keys]).select("id", F.xxhash64("component", *keys).alias("component"), "size")
+    return near.join(chains, "component", "left_anti").select("id", "component", "size").union(apart)
+
+
 def in_blocks(near: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
     """Place the items of each component in groups that compare all its pairs.
 

@@ -10,9 +10,10 @@ Steps over the whole corpus:
 
 1. count documents per hashed shingle feature (a table of fixed size);
 2. draw each document's samples; identical texts become one class;
-3. tie classes that share a band into neighbourhoods;
-4. compare all texts of a neighbourhood, large ones in blocks, and keep a
-   spanning forest of the links found instead of every pair;
+3. tie classes that share a band into neighbourhoods, and take large ones that
+   are mere chains apart into their bands;
+4. compare the texts of each group that share a band, large groups in blocks,
+   and keep a spanning forest of the links found instead of every pair;
 5. connect the links: the smallest id of each group stays.
 
 Document frequencies are counted over ``2**18`` hashed features, so their
@@ -28,11 +29,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.llm import arrays
-from cinemetric.llm.components import connected_components, in_blocks, neighbourhoods
+from cinemetric.llm.components import connected_components, in_blocks, least_work, neighbourhoods
 from cinemetric.llm.staging import Scratch
 
 FEATURES = 1 << 18
@@ -172,11 +174,12 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, weights, size: int, ban
 
 
 def _links_of_block(weights, size: int, threshold: float):
-    """Compare the texts of a group and return links that join all similar ones."""
+    """Compare the texts of a group that share a band and return links that join all similar ones."""
 
     def link(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         ids, side = group.column("id").to_numpy(), group.column("part").to_numpy()
+        keys = pc.list_flatten(group.column("keys")).to_numpy().reshape(len(ids), -1)
         low, high = group.column("a")[0].as_py(), group.column("b")[0].as_py()
         grams, tf, row = shingles(group.column("text"), size)
         unit = weights.value[_features(grams)].astype(np.float64)
@@ -202,6 +205,8 @@ def _links_of_block(weights, size: int, threshold: float):
             )
             alike = common >= threshold * (total[i] + total - common) - 1e-9
             alike &= (side == high) & (common > 0)
+            found = np.flatnonzero(alike)
+            alike[found] = (keys[found] == keys[i]).any(axis=1)
             alike[i] = True
             joined = np.unique(root[alike])
             if len(joined) > 1:
@@ -240,10 +245,12 @@ def near_duplicates(
     banded = classes.select("head", F.posexplode("keys").alias("band", "key"))
     near = scratch.write(neighbourhoods(banded, "head", ["band", "key"], scratch), "neighbourhoods")
 
-    sizes = near.join(classes.select(F.col("head").alias("id"), "size"), "id")
-    placed = scratch.write(in_blocks(sizes, BLOCK_BYTES, scratch), "blocks")
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null")
-    wanted = scratch.write(texts.join(near.select("id"), "id").dropDuplicates(["id"]), "compared-texts")
+    texts = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("h1"), F.col(text).alias("text")).where("text is not null")
+    drawn = near.join(classes.select(F.col("head").alias("id"), "h1", "size", "keys"), "id")
+    wanted = scratch.write(texts.join(drawn.select("id", "h1", "keys"), ["id", "h1"]).drop("h1").dropDuplicates(["id"]), "compared-texts")
+    sizes = scratch.write(drawn.select("id", "component", "size"), "text-sizes")
+    groups = least_work(sizes, banded.withColumnRenamed("head", "id"), ["band", "key"], BLOCK_BYTES, scratch)
+    placed = scratch.write(in_blocks(groups, BLOCK_BYTES, scratch), "blocks")
     found = (
         placed.join(wanted, "id")
         .groupBy("component", "a", "b")
