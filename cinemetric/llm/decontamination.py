@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.llm import arrays
@@ -230,6 +230,31 @@ def _align(length: int):
     return align
 
 
+def _telling_windows(asked: DataFrame, length: int, share: float) -> DataFrame:
+    """Windows ``(item_id, form, window)`` of which every match of an item holds one.
+
+    A match covers at least ``share`` of the item's places, so it can't miss
+    all of any larger rest.  The places whose windows the fewest items hold are
+    taken, as a prompt that many items share tells nothing of the item.
+    """
+    held = asked.groupBy("form", "window").agg(F.count("*").alias("n"))
+    last = F.col("place") + F.greatest(F.lit(0), F.col("size") - length)
+    places = asked.join(held, ["form", "window"]).select(
+        F.col("id").alias("item_id"), "form", "window", "n", "total", F.explode(F.sequence("place", last)).alias("at")
+    )
+    item = Window.partitionBy("item_id")
+    ranked = (
+        places.groupBy("item_id", "at")
+        .agg(F.sum("n").alias("n"), F.max("total").alias("total"))
+        .withColumn("total", F.max("total").over(item))
+        .withColumn("rank", F.row_number().over(item.orderBy("n", "at")))
+    )
+    needed = F.greatest(F.lit(1), F.ceil(share * F.col("total") - 1e-9))
+    return places.join(ranked.where(F.col("rank") <= F.col("total") - needed + 1).select("item_id", "at"), ["item_id", "at"]).select(
+        "item_id", "form", "window"
+    ).distinct()
+
+
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -270,10 +295,14 @@ def benchmark_matches(
         return spark.createDataFrame([], "doc_id long, item_id long, share double, verbatim boolean")
 
     theirs = found.select(F.col("id").alias("doc_id"), F.col("place").alias("at"), "form", "window", F.col("slots").alias("theirs"))
+    theirs = scratch.write(theirs, "document-windows")
+    telling = scratch.write(_telling_windows(asked, length, share), "telling-windows")
+    candidates = theirs.select("doc_id", "form", "window").join(telling, ["form", "window"]).select("doc_id", "item_id").distinct()
     ours = asked.withColumnsRenamed({"id": "item_id", "slots": "ours"})
     covered = F.greatest(F.lit(1), F.col("size") - length + 1)
     pairs = (
-        theirs.join(ours, ["form", "window"])
+        candidates.join(ours, "item_id")
+        .join(theirs, ["doc_id", "form", "window"])
         .groupBy("doc_id", "item_id")
         .agg(
             F.max("total").alias("total"),
