@@ -6,7 +6,8 @@ has a posterior quality rate, and so has every path below it.  Rates follow
 from grouped sums over all documents and are shrunk in two steps, hosts toward
 the global rate and paths toward their host, the more the fewer documents
 they have.  How strongly is estimated from the spread of the observed rates
-(empirical Bayes).
+(empirical Bayes).  A document is weighed with the rate of the others on its
+site, so that its own evidence counts once.
 """
 
 from __future__ import annotations
@@ -68,6 +69,12 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def _posterior(good: Column | str, n: Column | str, prior: Column, strength: float) -> Column:
+    """Rate of ``good`` among ``n``, shrunk toward ``prior`` by as many documents as ``strength``."""
+    good, n = (F.col(c) if isinstance(c, str) else c for c in (good, n))
+    return (good + strength * prior) / (n + strength)
+
+
 def _strength(groups: DataFrame) -> float:
     """Documents' worth of prior for groups with sums ``n`` and ``good`` around rate ``prior``.
 
@@ -144,16 +151,15 @@ def score_quality(
     overall = paths.agg(F.sum("good") / F.sum("n")).first()[0]
     overall = 0.5 if overall is None else float(overall)
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).withColumn("prior", F.lit(overall))
-    prior = _strength(hosts)
-    hosts = hosts.select("host", ((F.col("good") + prior * F.col("prior")) / (F.col("n") + prior)).alias("host_rate"))
+    of_host = _strength(hosts)
+    hosts = hosts.select("host", F.col("n").alias("host_n"), F.col("good").alias("host_good"), _posterior("good", "n", F.lit(overall), of_host).alias("host_rate"))
     below = scratch.write(paths.join(hosts, "host").withColumn("prior", F.col("host_rate")), "host-rates")
-    prior = _strength(below)
-    rates = scratch.write(
-        below.select("host", "path", "host_rate", ((F.col("good") + prior * F.col("prior")) / (F.col("n") + prior)).alias("path_rate")),
-        "site-rates",
-    )
+    of_path = _strength(below)
+    rates = scratch.write(below.withColumn("path_rate", _posterior("good", "n", F.col("host_rate"), of_path)).drop("prior"), "site-rates")
+    host_of_others = _posterior(F.col("host_good") - F.col("p"), F.col("host_n") - 1, F.lit(overall), of_host)
+    others = _posterior(F.col("good") - F.col("p"), F.col("n") - 1, host_of_others, of_path)
     # The classifier's own prior is the global rate; the site's takes its place.
-    z = _logit(F.col("p")) + _logit(F.col("path_rate")) - _logit(F.lit(overall))
+    z = _logit(F.col("p")) + _logit(others) - _logit(F.lit(overall))
     scored = judged.join(rates, ["host", "path"]).withColumn("score", 1 / (1 + F.exp(-z)))
     scratch.drop(paths, below)
     return scored.select(

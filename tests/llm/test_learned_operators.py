@@ -4,14 +4,18 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cinemetric.llm import queries
+from cinemetric.llm import minhash_dedup, queries
+from cinemetric.llm.components import least_work
 from cinemetric.llm.decontamination import benchmark_matches
 from cinemetric.llm.language_id import identify_languages, train_languages
 from cinemetric.llm.minhash_dedup import near_duplicates
+from cinemetric.llm.quality import score_quality
+from cinemetric.llm.staging import Scratch
 from cinemetric.llm.toxicity import maximal_segments
 
 
@@ -39,6 +43,45 @@ def test_near_duplicates(spark):
         assert [got[i + k]["kept"] for k in range(4)] == [True, False, False, True]
 
 
+def test_near_duplicates_equal_all_pairs_however_they_are_grouped(spark, monkeypatch):
+    rnd = random.Random(4)
+    words = lambda n: [f"w{rnd.randrange(9000)}" for _ in range(n)]
+    shared, rows = words(120), []
+    for _ in range(60):
+        # Every text opens with the same passage, which ties them into one chain.
+        text = shared + words(100)
+        rows += [" ".join(text), " ".join(text[:-2] + words(2)), " ".join(text[:-60] + words(60))]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+
+    weights = minhash_dedup.feature_weights(docs, "text", 5)
+    grams, tf, row = minhash_dedup.shingles(pa.array(rows), 5)
+    bags = [dict() for _ in rows]
+    for g, n, r in zip(grams, tf * weights[minhash_dedup._features(grams)], row):
+        bags[r][g] = n
+    group = list(range(len(rows)))
+    for i, a in enumerate(bags):
+        for j in range(i):
+            common = sum(min(n, bags[j].get(g, 0)) for g, n in a.items())
+            if common >= 0.8 * (sum(a.values()) + sum(bags[j].values()) - common):
+                group = [min(group[i], group[j]) if x in (group[i], group[j]) else x for x in group]
+    assert 60 <= len(set(group)) < len(rows)
+    for block in (8_000_000, 20_000, 3_000):
+        monkeypatch.setattr(minhash_dedup, "BLOCK_BYTES", block)
+        got = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()}
+        assert [got[i] for i in range(len(rows))] == group
+
+
+def test_chains_are_compared_by_bucket_and_copies_as_one_group(spark):
+    chain = [(i + d, 0, i) for i in range(100) for d in (0, 1)]
+    copies = [(1000 + i, band, 7) for i in range(50) for band in range(3)]
+    members = spark.createDataFrame(chain + copies, "id long, band int, key long")
+    near = members.select("id", F.when(F.col("id") < 1000, 0).otherwise(1000).cast("long").alias("component")).distinct()
+    groups = least_work(near.withColumn("size", F.lit(1)), members, ["band", "key"], 10, Scratch(spark))
+    sizes = sorted(r["count"] for r in groups.groupBy("component").count().collect())
+    assert sizes == [2] * 100 + [50]
+    assert groups.count() == least_work(near.withColumn("size", F.lit(1)), members, ["band", "key"], 10, Scratch(spark)).distinct().count()
+
+
 def test_benchmark_matches(spark):
     question = "If Anna buys 12 apples and 3 pears at 4 dollars each then how much does Anna pay in total"
     changed = "so if Peter buys 7 apples and 5 pears at 2.50 euros each then how much does Peter pay in total ?"
@@ -88,6 +131,23 @@ def test_benchmark_matches_with_a_contradicting_slot(spark):
     assert leaks <= set(got) and not any(got[k][1] for k in leaks)
 
 
+def test_items_with_a_common_prompt_match_by_their_own_words(spark):
+    rnd = random.Random(6)
+    words = lambda n: [f"{a}{b}{c}" for a, b, c in (rnd.choices("bdfgklmnprst", k=3) for _ in range(n))]
+    prompt = words(14)
+    items = [prompt + words(rnd.randrange(12, 30)) for _ in range(30)]
+    texts = [words(rnd.randrange(9)) + item[rnd.randrange(12) : len(item) - rnd.randrange(12)] + words(9) for item in items]
+    texts += [prompt + words(20) for _ in range(30)]
+
+    def share(text, item):
+        windows = {tuple(text[i : i + 8]) for i in range(len(text) - 7)}
+        return sum(tuple(item[i : i + 8]) in windows for i in range(len(item) - 7)) / (len(item) - 7)
+
+    plain = {(d, i): share(text, item) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    got = matched(spark, map(" ".join, texts), *map(" ".join, items))
+    assert {pair: s for pair, (s, _) in got.items()} == {pair: pytest.approx(s) for pair, s in plain.items() if s >= 0.5}
+
+
 def test_short_benchmark_items_match_whole(spark):
     texts = ["so, who wrote the odyssey? Homer", "who wrote the iliad", "who wrote", "Name 3 primes", "name 4 primes"]
     got = matched(spark, texts, "Who wrote the Odyssey?", "Name 3 primes.", "?")
@@ -158,6 +218,24 @@ def test_quality(spark, data):
     assert got.agg(F.avg((F.col("keep") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.95
 
 
+def test_quality_held_out(spark, data_root):
+    data = os.path.join(data_root, "sf0.1")
+    labels = queries.read(spark, data, "labels")
+    known = F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0
+    got = score_quality(queries.read(spark, data, "documents"), labels.where(known)).join(labels.where(~known), "doc_id")
+    assert got.agg(F.avg((F.col("keep") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.95
+
+
+def test_own_evidence_counts_once(spark):
+    rows = [(1, "alone", "x", "Some plain words."), (2, "pair", "x", "Some plain words."), (3, "pair", "x", "# @ % 12 $$ !!")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    labels = spark.createDataFrame([(1, 1), (3, 0)], "doc_id long, quality int")
+    got = {r["doc_id"]: r for r in score_quality(docs, labels).collect()}
+    # Nobody else is on the first one's site, so the site adds nothing to its text.
+    assert got[1]["score"] == pytest.approx(got[1]["text_score"])
+    assert got[2]["score"] < got[2]["text_score"] and got[3]["score"] > got[3]["text_score"]
+
+
 def test_stages_on_odd_and_empty_documents(spark, data):
     docs = queries.read(spark, data, "documents").limit(60)
     odd = docs.select(F.col("doc_id") + 10_000_000, F.lit(None), F.lit(None), F.lit(None), F.lit(None))
