@@ -84,16 +84,20 @@ def repair_cold_start(
     and films that keep an undrawn row; undrawn rows pass straight through.
     """
     kept = drawn.where(~F.col(flag))
+    held = mark_known(drawn.where(F.col(flag)), kept, user, film)
+    return kept.withColumn("is_validation", F.lit(False)).unionByName(held)
+
+
+def mark_known(held: DataFrame, kept: DataFrame, user: str = "user_id", film: str = "film_id") -> DataFrame:
+    """Add ``is_validation`` to held-out rows: whether their user and film each occur in ``kept``."""
     users = kept.select(F.col(user).alias("_u")).distinct()
     films = kept.select(F.col(film).alias("_f")).distinct()
-    held = drawn.where(F.col(flag))
-    held = (
+    return (
         held.join(users, held[user] == users["_u"], "left")
         .join(films, held[film] == films["_f"], "left")
         .withColumn("is_validation", F.col("_u").isNotNull() & F.col("_f").isNotNull())
         .drop("_u", "_f")
     )
-    return kept.withColumn("is_validation", F.lit(False)).unionByName(held)
 
 
 def semi_known(held: DataFrame, training: DataFrame, keys=("user_id", "film_id")) -> DataFrame:

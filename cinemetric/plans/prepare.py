@@ -81,18 +81,26 @@ class Split:
 
 
 def holdout_split(spark: SparkSession, data_dir: str, seed=1, fraction=0.1) -> Split:
-    """Stratified draw and cold-start repair, written partitioned by ``is_validation``.
+    """Stratified draw and cold-start repair, written as a training and a validation table.
 
-    Training and validation are the two partitions of one written table, so
-    reading either one prunes to its own files.
+    Both lie in one folder as the two values of ``is_validation``, so reading
+    either one prunes to its own files.  Each is written by itself, as a write
+    that parts the rows would sort all of them first.  Undrawn rows go straight
+    to training; the users and films that they hold are read back from there.
     """
     sig = _sig(data_dir)
 
     def build():
         enriched = enriched_table(spark, data_dir)
         drawn = splitting.stratified_draw(enriched, "rating", seed=seed, fraction=fraction)
-        repaired = splitting.repair_cold_start(drawn)
-        table = workspace.materialize(repaired, "holdout", partition_by=["is_validation"])
+        held = workspace.materialize(drawn.where("drawn"), "held-out")
+        folder = workspace.table_path(spark, "holdout")
+        training, validation = (f"{folder}/is_validation={x}" for x in ("false", "true"))
+        drawn.where("NOT drawn").write.parquet(training)
+        repaired = workspace.materialize(splitting.mark_known(held, spark.read.parquet(training)), "repaired")
+        repaired.where("is_validation").drop("is_validation").write.parquet(validation)
+        repaired.where("NOT is_validation").drop("is_validation").write.mode("append").parquet(training)
+        table = spark.read.parquet(folder)
         table = table.select(*ENRICHED_COLUMNS, "stratum", "drawn", F.col("is_validation").cast("boolean"))
         return Split(table, f"split:{sig}:{seed}:{fraction}")
 
