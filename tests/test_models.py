@@ -1,8 +1,9 @@
 """The additive models on a case small enough to check by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from cinemetric.operators.effects import GRID, AdditiveModel, Fitter, predictions, rmse_column, sum_errors
+from cinemetric.operators.effects import GRID, AdditiveModel, Fitter, Spread, models_sql, predictions, rmse_column, sum_errors
 
 TRAIN = [(1, 10, 5.0), (1, 20, 4.0), (2, 10, 4.0), (2, 20, 2.0), (2, 30, 5.0), (3, 20, 1.5), (3, 40, 0.5), (4, 40, 2.0)]
 VALID = [(1, 30, 5.0), (3, 10, 3.0), (4, 20, 3.5)]
@@ -77,6 +78,29 @@ def test_written_remainder_changes_no_effect(spark, data):
         assert len(a) == 2 and all(x == pytest.approx(y, abs=1e-12) for x, y in zip(a, b))
 
 
+def test_remainder_does_not_grow_with_the_rows(spark, data):
+    train = data[0].selectExpr("*", "film_id % 20 AS genres", "film_id % 3 AS release_year")
+    fits = [Fitter(t, f"sums-{i}", few=("genres", "release_year")) for i, t in enumerate((train, train.union(train).union(train)))]
+    steps = (("film_id", 0.0), ("genres", 0.0))
+    sizes = [f._remainder(f.model_of(steps[:1]), steps[:1], ["genres"]).table.count() for f in fits]
+    assert sizes[0] == sizes[1] > 0
+
+
+def test_rows_that_train_several_models_fit_them_as_repeated_rows_do(spark, data):
+    rows = data[0].selectExpr("*", "film_id % 20 AS genres", "film_id % 3 AS release_year", "int(film_id / 10) % 3 AS fold")
+    means = [(0, 3.0), (1, 2.5), (2, 2.0)]
+    repeated = rows.join(spark.createDataFrame(means, "model int, mu double"), F.expr("model != fold"))
+    spread = Spread("fold", models_sql("model", "mu", means, "model != fold"), "user_id")
+    steps = (("film_id", 0.0), ("user_id", GRID), ("genres", GRID), ("release_year", GRID))
+    for grid, steps in (((0.5, 1.0), steps), ((0.0,), tuple((k, 0.5) for k, _ in steps))):
+        few = ("genres", "release_year")
+        plain = Fitter(repeated, "repeated", grid=grid, mu="mu", by=("model",)).model_of(steps)
+        once = Fitter(rows, "once", grid=grid, mu="mu", by=("model",), few=few, spread=spread).model_of(steps)
+        for x, y in zip(plain.effects, once.effects):
+            a, b = (sorted(map(tuple, e.table.collect())) for e in (x, y))
+            assert len(a) == len(b) and all(p == pytest.approx(q, abs=1e-12) for p, q in zip(a, b))
+
+
 def test_unseen_key_gives_null_prediction_and_score(spark, data):
     train, _ = data
     fit = Fitter(train, "hand", "rating")

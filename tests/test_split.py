@@ -56,3 +56,12 @@ def test_split_of_a_data_folder(spark, sf001):
     assert v.join(tr.select("user_id").distinct(), "user_id", "left_anti").count() == 0
     assert v.join(tr.select("film_id").distinct(), "film_id", "left_anti").count() == 0
     assert t.where(F.col("is_validation") & ~F.col("drawn")).count() == 0
+
+
+def test_split_is_written_without_parting_rows_by_a_sort(spark, scratch, monkeypatch):
+    spark.createDataFrame([(u, f, 1.0 + f, 10**9 + u) for u in range(20) for f in range(4)], "user_id long, film_id long, rating double, ts long").write.parquet(f"{scratch}/ratings.parquet")
+    spark.createDataFrame([(f, f"Film {f} (2001)", "Drama") for f in range(4)], "film_id long, title string, genres string").write.parquet(f"{scratch}/films.parquet")
+    monkeypatch.delattr("pyspark.sql.DataFrameWriter.partitionBy")
+    split = holdout_split(spark, scratch)
+    assert split.training.count() + split.validation.count() == 80
+    assert split.validation.count() == split.table.where("is_validation").count() > 0
