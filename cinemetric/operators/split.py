@@ -5,9 +5,10 @@ within each stratum of n rows, holds out the ``ceil(fraction * n)`` rows
 with the smallest md5 digest of ``'seed:user:film:ts'``.  The digest does
 not depend on partitioning and is reproducible in any SQL engine.
 
-No window spans a stratum: the digest cut-off of each stratum is found by
-:func:`cinemetric.operators.order_stats.kth_smallest`, after which "drawn"
-is a plain comparison applied row by row.
+No window spans a stratum: counts per first digits tell where the digest
+cut-off of each stratum lies, and
+:func:`cinemetric.operators.order_stats.kth_smallest` finds it among the rows
+there, after which "drawn" is a plain comparison applied row by row.
 
 The repair then returns to training every drawn row whose user or film
 occurs in no undrawn row, judged against the undrawn rows as they stood
@@ -22,14 +23,23 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinemetric import workspace
 from cinemetric.operators.order_stats import kth_smallest
 
+ROW_KEY = ("user_id", "film_id", "ts")
 
-def quartile_strata(df: DataFrame, label: str = "rating"):
-    """Stratum expression of ``label`` from its minimum and interpolated quartiles."""
+#: Hex digits of a digest that place its row among the others.
+LEAD = 3
+
+
+def quartile_strata(df: DataFrame, label: str = "rating", frequency=1):
+    """Stratum expression of ``label`` from its minimum and interpolated quartiles.
+
+    ``frequency`` may be a column telling how many rows each row stands for.
+    """
     row = df.agg(
         F.min(label).alias("q0"),
-        F.percentile(F.col(label), [0.25, 0.5, 0.75]).alias("q"),
+        F.percentile(F.col(label), [0.25, 0.5, 0.75], frequency).alias("q"),
     ).first()
     q0 = row["q0"]
     if q0 is None:
@@ -48,6 +58,11 @@ def draw_digest(seed, cols: list[str]) -> "F.Column":
     return F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(c).cast("string") for c in cols]))
 
 
+def draw_lead(seed, cols=ROW_KEY) -> "F.Column":
+    """The first digits of the digest, which settle the draw of nearly every row."""
+    return F.substring(draw_digest(seed, list(cols)), 1, LEAD)
+
+
 def quota(n: int, fraction) -> int:
     """ceil(fraction * n), computed exactly."""
     return int(math.ceil(Decimal(str(fraction)) * n))
@@ -58,21 +73,42 @@ def stratified_draw(
     label: str = "rating",
     seed=1,
     fraction=0.1,
-    row_key: tuple[str, ...] = ("user_id", "film_id", "ts"),
+    row_key: tuple[str, ...] = ROW_KEY,
+    lead: str | None = None,
 ) -> DataFrame:
-    """Add ``stratum`` and a non-null ``drawn`` flag to every row."""
-    with_s = df.withColumn("stratum", quartile_strata(df, label)).withColumn(
-        "_draw", draw_digest(seed, list(row_key))
-    )
-    sizes = {r["stratum"]: r["n"] for r in with_s.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect()}
-    ks = {s: quota(n, fraction) for s, n in sizes.items()}
-    cut = kth_smallest(with_s, "stratum", "_draw", ks)
-    if cut:
-        cut_map = F.create_map(*[x for s, v in sorted(cut.items()) for x in (F.lit(s), F.lit(v))])
-        drawn = F.coalesce(F.col("_draw") <= F.element_at(cut_map, F.col("stratum")), F.lit(False))
-    else:
-        drawn = F.lit(False)
-    return with_s.withColumn("drawn", drawn).drop("_draw")
+    """Add ``stratum`` and a non-null ``drawn`` flag to every row.
+
+    ``lead`` may name a column that holds :func:`draw_lead` of every row.  The
+    whole digest is then taken only of rows whose first digits are those of
+    their stratum's cut-off.  Quartiles, stratum sizes and these first digits
+    all come from one count of the rows per label and first digits.
+    """
+    digest = draw_digest(seed, list(row_key))
+    first = F.col(lead) if lead else draw_lead(seed, row_key)
+    counts = workspace.materialize(df.groupBy(F.col(label), first.alias("_lead")).agg(F.count("*").alias("_n")), "draw-counts")
+    stratum = quartile_strata(counts, label, F.col("_n"))
+    sizes: dict = {}
+    for s, start, n in sorted(map(tuple, counts.groupBy(stratum, "_lead").agg(F.sum("_n")).collect())):
+        sizes.setdefault(s, []).append((start, n))
+    edges, ranks = {}, {}
+    for s, starts in sizes.items():
+        left = quota(sum(n for _, n in starts), fraction)
+        for start, n in starts:
+            if 0 < left <= n:
+                edges[s], ranks[s] = start, left
+            left -= n
+    with_s = df.withColumn("stratum", stratum)
+    if not edges:
+        return with_s.withColumn("drawn", F.lit(False))
+    edge = F.element_at(_by_stratum(edges), F.col("stratum"))
+    near = with_s.where(first == edge).select("stratum", digest.alias("_draw"))
+    cut = kth_smallest(workspace.materialize(near, "draw-edges"), "stratum", "_draw", ranks)
+    last = F.element_at(_by_stratum(cut), F.col("stratum"))
+    return with_s.withColumn("drawn", F.coalesce((first < edge) | ((first == edge) & (digest <= last)), F.lit(False)))
+
+
+def _by_stratum(values: dict) -> "F.Column":
+    return F.create_map(*[x for s, v in sorted(values.items()) for x in (F.lit(s), F.lit(v))])
 
 
 def repair_cold_start(

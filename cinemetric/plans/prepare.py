@@ -24,6 +24,12 @@ from cinemetric.functions.timefn import round_to_week
 from cinemetric.operators import split as splitting
 from cinemetric.sources import tables
 
+#: Parts into which the ratings of a film are dealt for the join to the catalogue.
+PARTS = 8
+
+#: Seed of the holdout draw whose first digits are written beside the enriched ratings.
+SEED = 1
+
 ENRICHED_COLUMNS = ["user_id", "film_id", "rating", "ts", "title", "genres", "release_year", "week_ts"]
 
 
@@ -36,11 +42,20 @@ def films_with_year(films: DataFrame) -> DataFrame:
     return films.withColumn("release_year", extract_release_year("title"))
 
 
-def enrich(valid: DataFrame, films: DataFrame) -> DataFrame:
-    """Left join to the catalogue plus release year and rating week."""
-    f = films_with_year(films.select("film_id", "title", "genres"))
+def enrich(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """Valid ratings, left-joined to the catalogue, plus release year and rating week.
+
+    All rows are shuffled once, by film and part: equal rows then lie together,
+    and so do a film's rows and its catalogue entry.  The parts deal out a film
+    that holds a large share of all ratings.  The merge join leaves the rows in
+    the order of films, so that their titles take next to no room when written.
+    """
+    rows = ratings.where(is_valid_rating("rating")).withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(PARTS)))
+    rows = rows.repartition("film_id", "part").distinct()
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
+    f = films_with_year(films.select("film_id", "title", "genres")).withColumn("part", parts)
     return (
-        valid.join(f, "film_id", "left")
+        rows.join(f.hint("merge"), ["film_id", "part"], "left")
         .withColumn("week_ts", round_to_week("ts"))
         .select(*ENRICHED_COLUMNS)
     )
@@ -50,16 +65,21 @@ def _sig(data_dir: str, names=("ratings", "films")) -> str:
     return workspace.input_signature([tables.path_of(data_dir, n) for n in names])
 
 
-def enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched valid ratings of a data folder, written once per application."""
+def _enriched_with_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched ratings with ``lead``, the first digits of each row's draw for :data:`SEED`."""
 
     def build():
-        df = enrich(valid_ratings(tables.ratings(spark, data_dir)), tables.films(spark, data_dir))
-        return workspace.materialize(df, "enriched")
+        df = enrich(tables.ratings(spark, data_dir), tables.films(spark, data_dir))
+        return workspace.materialize(df.withColumn("lead", splitting.draw_lead(SEED)), "enriched")
 
     return workspace.remembered(spark, ("enriched", _sig(data_dir)), build)
 
 
+def enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched valid ratings of a data folder, written once per application."""
+    return _enriched_with_lead(spark, data_dir).select(*ENRICHED_COLUMNS)
+
+
 @dataclass(frozen=True)
 class Split:
     """The written holdout split of a data folder."""
@@ -80,7 +100,7 @@ class Split:
         return self.table.select(*ENRICHED_COLUMNS, "stratum", "drawn")
 
 
-def holdout_split(spark: SparkSession, data_dir: str, seed=1, fraction=0.1) -> Split:
+def holdout_split(spark: SparkSession, data_dir: str, seed=SEED, fraction=0.1) -> Split:
     """Stratified draw and cold-start repair, written as a training and a validation table.
 
     Both lie in one folder as the two values of ``is_validation``, so reading
@@ -91,13 +111,13 @@ def holdout_split(spark: SparkSession, data_dir: str, seed=1, fraction=0.1) -> S
     sig = _sig(data_dir)
 
     def build():
-        enriched = enriched_table(spark, data_dir)
-        drawn = splitting.stratified_draw(enriched, "rating", seed=seed, fraction=fraction)
-        held = workspace.materialize(drawn.where("drawn"), "held-out")
+        enriched = _enriched_with_lead(spark, data_dir)
+        lead = "lead" if str(seed) == str(SEED) else None
+        drawn = splitting.stratified_draw(enriched, "rating", seed=seed, fraction=fraction, lead=lead).drop("lead")
         folder = workspace.table_path(spark, "holdout")
         training, validation = (f"{folder}/is_validation={x}" for x in ("false", "true"))
         drawn.where("NOT drawn").write.parquet(training)
-        repaired = workspace.materialize(splitting.mark_known(held, spark.read.parquet(training)), "repaired")
+        repaired = workspace.materialize(splitting.mark_known(drawn.where("drawn"), spark.read.parquet(training)), "repaired")
         repaired.where("is_validation").drop("is_validation").write.parquet(validation)
         repaired.where("NOT is_validation").drop("is_validation").write.mode("append").parquet(training)
         table = spark.read.parquet(folder)

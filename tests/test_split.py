@@ -1,10 +1,11 @@
 """Properties of the stratified draw and the cold-start repair."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cinemetric.operators.order_stats import kth_smallest, sortable_long_hex
-from cinemetric.operators.split import quota, repair_cold_start, stratified_draw
-from cinemetric.plans.prepare import holdout_split
+from cinemetric.operators.split import draw_lead, quota, repair_cold_start, stratified_draw
+from cinemetric.plans.prepare import enrich, holdout_split
 
 
 def test_quota_is_exact():
@@ -65,3 +66,24 @@ def test_split_is_written_without_parting_rows_by_a_sort(spark, scratch, monkeyp
     split = holdout_split(spark, scratch)
     assert split.training.count() + split.validation.count() == 80
     assert split.validation.count() == split.table.where("is_validation").count() > 0
+
+
+def test_enriching_shuffles_the_ratings_once(spark):
+    """Equal rows count once, also where one film has nearly all of them."""
+    ratings = spark.createDataFrame([(u % 50, 1, 3.0, u % 50) for u in range(100)] + [(1, None, 4.0, 5)] * 2, "user_id long, film_id long, rating double, ts long")
+    films = spark.createDataFrame([(1, "Film (2001)", "Drama")], "film_id long, title string, genres string")
+    rows = enrich(ratings, films)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2  # ratings and films
+    assert sorted((r.user_id, r.release_year or "") for r in rows.collect()) == sorted([(u, "2001") for u in range(50)] + [(1, "")])
+
+
+def test_draw_reads_digests_near_the_cut_off_only(spark):
+    rows = spark.range(3000).select((F.col("id") % 97).alias("user_id"), F.col("id").alias("film_id"), (F.col("id") % 5 + 0.5).alias("rating"), F.col("id").alias("ts"))
+    marked = rows.withColumn("lead", draw_lead(1))
+    keys = ("film_id", "stratum", "drawn")
+    expected = sorted(tuple(r) for r in stratified_draw(rows).select(*keys).collect())
+    assert sorted(tuple(r) for r in stratified_draw(marked, lead="lead").select(*keys).collect()) == expected
+    digest = F.md5(F.concat_ws(":", F.lit("1"), "user_id", "film_id", "ts"))
+    by_hand = stratified_draw(rows).withColumn("place", F.row_number().over(Window.partitionBy("stratum").orderBy(digest)))
+    by_hand = by_hand.withColumn("n", F.count("*").over(Window.partitionBy("stratum")))
+    assert by_hand.where("drawn <> (place <= ceil(n * 0.1))").count() == 0
