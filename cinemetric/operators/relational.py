@@ -18,10 +18,13 @@ def filter_group_size(df: DataFrame, key: str, min_count: int) -> DataFrame:
     """Rows of groups with strictly more than ``min_count`` rows, unchanged.
 
     The group sizes are partially aggregated before the shuffle; the rows are
-    kept with a semi join to the large groups.
+    kept with a semi join to the large groups.  These are few, and they are
+    written first, so that Spark knows their size and leaves the rows in place.
     """
+    from cinemetric import workspace
+
     big = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(min_count)).select(key)
-    return df.join(big, key, "left_semi")
+    return df.join(workspace.materialize(big, "large-groups"), key, "left_semi")
 
 
 def left_enrich(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:

@@ -82,6 +82,13 @@ def test_anti_rows_nulls_match_and_duplicates_survive(spark):
     assert got == [2, 2]
 
 
+def test_filter_group_size_leaves_rows_in_place(spark):
+    df = spark.range(3_000_000).select((F.col("id") % 1000).alias("k"), "id")
+    kept = relational.filter_group_size(df.where("k < 3 OR id < 1000"), "k", 2)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 9000
+
+
 def test_filter_group_size_is_strict(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 3)], "k string, v int")
     got = sorted(r.k for r in relational.filter_group_size(df, "k", 2).collect())
