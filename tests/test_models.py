@@ -1,5 +1,7 @@
 """The additive models on a case small enough to check by hand."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +71,30 @@ def test_grid_slots_equal_separate_fits(spark, data):
         assert got[("g", s)] == pytest.approx(one[("m", 0)], abs=1e-12)
 
 
+def test_scoring_a_long_grid_stays_compiled(spark, data, capsys):
+    """The JVM runs generated methods of more than 8000 bytes without compiling them."""
+    train = data[0].selectExpr("*", "film_id % 20 AS genres", "film_id % 3 AS release_year")
+    grid = tuple(4 + 0.05 * k for k in range(41))
+    steps = (("film_id", 0.0), *((k, GRID) for k in ("user_id", "genres", "release_year")))
+    model = Fitter(train, "long-grid", "rating", grid).model_of(steps)
+    scores = sum_errors(train, {"m": model}, clamp={"m": (0.0, 5.0)})
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        capsys.readouterr()
+        scores.select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_a_grid_without_rows_to_score_has_a_row_per_slot(spark, data):
+    model = Fitter(data[0], "hand-grid", "rating", (0.0, 1.0, 2.0)).model_of((("film_id", 0.0), ("user_id", GRID)))
+    rows = sum_errors(data[1].where("false"), {"m": model}).select("slot", "n", rmse_column().alias("rmse")).collect()
+    assert sorted(map(tuple, rows)) == [(0, 0, None), (1, 0, None), (2, 0, None)]
+
+
 def test_written_remainder_changes_no_effect(spark, data):
     train = data[0].selectExpr("*", "nullif(film_id % 20, 0) AS genres")
     steps = (("film_id", 0.0), ("user_id", GRID), ("genres", GRID))
