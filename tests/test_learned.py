@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinemetric import workspace
 from cinemetric.operators.factors import dot, fit_factors
 from cinemetric.plans import learned
 from cinemetric.plans.modeling import model_leaderboard
@@ -23,6 +24,33 @@ def test_factors_find_a_table_of_low_rank(spark):
     assert error[1] == 300 and error[0] < 0.1
 
 
+def test_rows_written_by_key_are_grouped_without_a_shuffle(spark, capsys):
+    rows = spark.range(100).selectExpr("id % 7 AS user", "id AS film")
+    written = workspace.materialize_by_key(rows, "by-user", "user", 4)
+    counts = written.groupBy("user").count()
+    capsys.readouterr()
+    counts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(map(tuple, counts.collect())) == [(u, 14 + (u < 2)) for u in range(7)]
+
+
+def test_factors_shuffle_the_rows_of_users_once(spark, monkeypatch, capsys):
+    plans = []
+    write = workspace.materialize_by_key
+
+    def watched(df, name, *rest):
+        capsys.readouterr()
+        df.explain()
+        plans.append((name, capsys.readouterr().out.count("Exchange hashpartitioning(")))
+        return write(df, name, *rest)
+
+    monkeypatch.setattr(workspace, "materialize_by_key", watched)
+    rows = spark.range(200).selectExpr("id % 20 AS user", "id % 9 AS film", "double(id % 5) AS value")
+    fit_factors(rows, "user", "film", "value", rank=2, rounds=2)
+    # The start lists the films once, which takes the second shuffle.
+    assert plans == [("rows-by-user", 1), ("user-factors", 1), ("user-factors", 0)]
+
+
 def test_features_leave_out_the_ratings_of_their_own_fold(spark):
     rnd = random.Random(2)
     rows = [(u, f, 10 * u + f, rnd.randint(1, 10) / 2, None if f % 3 else "Comedy", "1999", 0) for u in range(12) for f in range(8)]
