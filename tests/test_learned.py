@@ -51,6 +51,16 @@ def test_factors_shuffle_the_rows_of_users_once(spark, monkeypatch, capsys):
     assert plans == [("rows-by-user", 1), ("user-factors", 1), ("user-factors", 0)]
 
 
+def test_features_are_written_twice_not_per_key(spark, monkeypatch):
+    written = []
+    write = workspace.materialize
+    monkeypatch.setattr(workspace, "materialize", lambda df, name, *rest: written.append(name) or write(df, name, *rest))
+    schema = "user_id long, film_id long, ts long, rating double, genres string, release_year string, week_ts long"
+    rows = spark.createDataFrame([(u, f, u + f, 3.0, "Comedy", "1999", 0) for u in range(4) for f in range(4)], schema)
+    assert learned.rating_features(rows, rows).count() == 32
+    assert [name for name in written if name.startswith("features-")] == ["features-user_id", "features-week_ts"]
+
+
 def test_features_leave_out_the_ratings_of_their_own_fold(spark):
     rnd = random.Random(2)
     rows = [(u, f, 10 * u + f, rnd.randint(1, 10) / 2, None if f % 3 else "Comedy", "1999", 0) for u in range(12) for f in range(8)]
