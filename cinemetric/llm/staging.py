@@ -8,26 +8,10 @@ as nothing reads it any more, which keeps the disk need near one step's.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cinemetric import workspace
-
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def shuffle_files_dropped(spark: SparkSession) -> Iterator[None]:
-    """Let Spark delete the shuffle files of each query that ends inside."""
-    before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP, before)
-
+from cinemetric.workspace import shuffle_files_dropped
 
 class Scratch:
     """Tables that one job writes for itself."""

@@ -1,5 +1,6 @@
 """Latent factors, fold-wise features and the learned models."""
 
+import os
 import random
 
 import numpy as np
@@ -89,3 +90,28 @@ def test_learned_models_beat_film_and_user_means(spark, data_root):
         errors[name] = r[0]
     effects = blend.agg(F.sqrt(F.avg(F.pow(F.col("pred_effects") - F.col("rating"), 2)))).first()[0]
     assert errors["blend"] <= 1.02 * min(errors["factors"], errors["forest"], effects)
+
+
+def test_finished_steps_leave_no_tables_of_features(spark, monkeypatch):
+    written = []
+    write = workspace.materialize
+
+    def watched(df, name, *rest):
+        table = write(df, name, *rest)
+        written.append((name, table.inputFiles()[0].removeprefix("file://")))
+        return table
+
+    monkeypatch.setattr(workspace, "materialize", watched)
+    schema = "user_id long, film_id long, ts long, rating double, genres string, release_year string, week_ts long"
+    rows = spark.createDataFrame([(u, f, u + f, 1.0 + (u + f) % 5, "Comedy", "1999", 0) for u in range(6) for f in range(6)], schema)
+    assert learned.forest_predictions(rows, rows, trees=2, depth=2).count() == 36
+    left = {name for name, path in written if os.path.exists(path)}
+    assert "forest-predictions" in left and not {name for name in left if name.startswith("features-")}
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    before = tracker.shuffleStatuses().size()
+    tables = [workspace.materialize(spark.range(1000).repartition(5, "id"), "shuffled") for _ in range(3)]
+    assert tracker.shuffleStatuses().size() <= before
+    assert [table.count() for table in tables] == [1000] * 3
